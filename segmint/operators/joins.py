@@ -1,0 +1,25 @@
+"""Join helpers.
+
+Dimensions are broadcast only behind an explicit size check; beyond it the
+plain join is left to Spark (sort-merge, with adaptive skew handling).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows a dimension may have to be broadcast. Matching
+# dimensions (rules, group tag indexes, upload versions) hold hundreds to
+# thousands of short rows; a million is still a few tens of MB.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
+
+    The check counts at most ``max_rows + 1`` rows, so it stays cheap even
+    when the side turns out to be large.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
