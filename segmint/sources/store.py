@@ -82,3 +82,50 @@ def read_snapshot(
 def append_log(df: DataFrame, path: str) -> None:
     """Append rows to a log table; the first append creates it."""
     df.write.mode("append").parquet(path)
+
+
+class VersionedTable:
+    """A table kept as numbered versions ``<path>/version=<n>``; readers see the newest.
+
+    Writers never touch an existing version, so the version being read stays
+    intact while its successor is written (no in-place overwrite).
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+
+    def _all(self) -> DataFrame | None:
+        from pyspark.errors import AnalysisException
+
+        full = T.StructType(list(self.schema.fields) + [T.StructField("version", T.LongType(), True)])
+        try:
+            return self.spark.read.schema(full).option("basePath", self.path).parquet(self.path)
+        except AnalysisException:
+            return None
+
+    def current_version(self) -> int | None:
+        from pyspark.sql import functions as F
+
+        df = self._all()
+        if df is None:
+            return None
+        row = df.select(F.max("version").alias("v")).first()
+        return None if row is None or row["v"] is None else int(row["v"])
+
+    def read(self) -> DataFrame:
+        """The newest version, or an empty frame when nothing was written yet."""
+        from pyspark.sql import functions as F
+
+        v = self.current_version()
+        if v is None:
+            return self.spark.createDataFrame([], self.schema)
+        return self._all().filter(F.col("version") == F.lit(v)).select(*self.schema.names)
+
+    def write(self, df: DataFrame) -> int:
+        """Write ``df`` as the next version and return its number."""
+        v = self.current_version()
+        nxt = 0 if v is None else v + 1
+        write_version(df.select(*self.schema.names), self.path, nxt)
+        return nxt
