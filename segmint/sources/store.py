@@ -62,6 +62,26 @@ def write_snapshot(df: DataFrame, path: str, exec_date: str, date_col: str = "ex
     out.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{date_col}={exec_date}")
 
 
+def replace_dates(df: DataFrame, path: str, dates: list[str], date_col: str = "exec_date") -> None:
+    """Replace the directories of ``dates`` under ``path`` with the rows of ``df``.
+
+    Each date's directory is first reset to an empty result (a write with no
+    data), then one partitioned write lands all rows; a date without rows is
+    left empty rather than keeping stale rows of an earlier run.
+    """
+    spark = df.sparkSession
+    schema = T.StructType([f for f in df.schema.fields if f.name != date_col])
+    empty = spark.createDataFrame([], schema)
+    for d in dates:
+        empty.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{date_col}={d}")
+    (
+        df.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(date_col)
+        .parquet(path)
+    )
+
+
 def read_snapshot(
     spark: SparkSession, path: str, schema: T.StructType, exec_date: str | None = None,
     date_col: str = "exec_date",
@@ -106,12 +126,21 @@ class VersionedTable:
             return None
 
     def current_version(self) -> int | None:
+        """The newest version number, from the table's own list of written versions.
+
+        The list lives in ``_versions`` (ignored by Parquet readers), so an
+        empty version still counts.
+        """
+        from pyspark.errors import AnalysisException
         from pyspark.sql import functions as F
 
-        df = self._all()
-        if df is None:
+        schema = T.StructType([T.StructField("version", T.LongType(), True)])
+        try:
+            row = self.spark.read.schema(schema).parquet(f"{self.path}/_versions").agg(
+                F.max("version").alias("v")
+            ).first()
+        except AnalysisException:
             return None
-        row = df.select(F.max("version").alias("v")).first()
         return None if row is None or row["v"] is None else int(row["v"])
 
     def read(self) -> DataFrame:
@@ -128,4 +157,7 @@ class VersionedTable:
         v = self.current_version()
         nxt = 0 if v is None else v + 1
         write_version(df.select(*self.schema.names), self.path, nxt)
+        self.spark.createDataFrame([(nxt,)], "version bigint").coalesce(1).write.mode("append").parquet(
+            f"{self.path}/_versions"
+        )
         return nxt
