@@ -13,7 +13,7 @@ all later aggregations keep that partitioning, so matching adds no shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from segmint.functions.columns import empty_if_null, tag_set
@@ -21,61 +21,84 @@ from segmint.operators.joins import checked_broadcast
 from segmint.operators.scoring import CUSTOMER_KEYS
 
 
-def group_tag_index(groups: DataFrame) -> DataFrame:
-    """``(tag, group_uuid, group_row)``: one row per distinct trimmed tag of a catalog row.
+def _ranked_groups(groups: DataFrame) -> DataFrame:
+    """Catalog rows with a row id and the rank of their ``group_uuid`` (binary order, NULL last).
 
-    ``group_row`` tells catalog rows apart when a ``group_uuid`` repeats.
+    The catalog is a small dimension, so ranking it in one ordered window is cheap.
     """
     rows = groups.select("group_uuid", "tags", F.monotonically_increasing_id().alias("group_row"))
-    return rows.select("group_uuid", "group_row", F.explode(tag_set("tags")).alias("tag"))
+    rank = F.dense_rank().over(Window.orderBy(F.col("group_uuid").asc_nulls_last()))
+    return rows.withColumn("group_rank", rank.cast("long"))
+
+
+def group_tag_index(groups: DataFrame) -> DataFrame:
+    """``(tag, group_uuid, group_row, group_rank)``: one row per distinct trimmed tag of a catalog row.
+
+    ``group_row`` tells catalog rows apart when a ``group_uuid`` repeats;
+    ``group_rank`` orders group ids for the tie-break.
+    """
+    rows = _ranked_groups(groups)
+    return rows.select("group_uuid", "group_row", "group_rank", F.explode(tag_set("tags")).alias("tag"))
 
 
-def pair_overlaps(cust_tags: DataFrame, groups: DataFrame) -> DataFrame:
-    """Overlap per (customer, group) for every pair sharing a tag, plus a zero row.
+def pair_counts(cust_tags: DataFrame, groups: DataFrame) -> DataFrame:
+    """Shared tags per (customer, catalog row) for rows sharing a tag, plus a zero row.
 
     Every customer keeps at least one row: tags matching no group (or no tags
-    at all) give a row with ``group_uuid`` NULL and overlap 0, so the best
-    group can be chosen without joining the customers back. A ``group_uuid``
-    on several catalog rows keeps its highest overlap.
+    at all) give a row with NULL group columns and overlap 0, so the best
+    group is chosen without joining the customers back.
     """
     index = checked_broadcast(group_tag_index(groups))
     cust_long = cust_tags.select(*CUSTOMER_KEYS, F.explode_outer(tag_set("tags")).alias("tag"))
-    per_row = (
+    return (
         cust_long.join(index, "tag", "left")
-        .groupBy(*CUSTOMER_KEYS, "group_uuid", "group_row")
+        .groupBy(*CUSTOMER_KEYS, "group_row", "group_rank", "group_uuid")
         .agg(F.count("group_row").alias("overlap"))
     )
-    return per_row.groupBy(*CUSTOMER_KEYS, "group_uuid").agg(F.max("overlap").alias("overlap"))
 
 
 def score_overlaps(cust_tags: DataFrame, groups: DataFrame) -> DataFrame:
     """``(exec_date, cust_uuid, group_uuid, overlap)`` for every pair sharing a tag.
 
     Comparison is exact after trimming Unicode white space; ``''`` matches
-    nothing. Only pairs with a positive overlap are returned.
+    nothing. A ``group_uuid`` on several catalog rows keeps its highest overlap.
     """
-    return pair_overlaps(cust_tags, groups).filter(F.col("overlap") > 0)
+    return (
+        pair_counts(cust_tags, groups)
+        .filter(F.col("overlap") > 0)
+        .groupBy(*CUSTOMER_KEYS, "group_uuid")
+        .agg(F.max("overlap").alias("overlap"))
+    )
+
+
+_SHIFT = 1 << 31  # room for the group rank
+_TOP = 1 << 20  # above any possible overlap (distinct tags of one customer)
 
 
-def best_of_overlaps(pairs: DataFrame) -> DataFrame:
+def best_of_pairs(pairs: DataFrame, groups: DataFrame) -> DataFrame:
     """Highest overlap per customer; ties go to the lowest ``group_uuid``, NULL last.
 
-    A best overlap of 0 gives ``group_uuid = ''`` (never NULL).
+    Overlap and group rank are packed into one long, so the choice is a
+    plain ``min`` that aggregates map-side. A best overlap of 0 gives
+    ``group_uuid = ''`` (never NULL).
     """
-    best = pairs.groupBy(*CUSTOMER_KEYS).agg(
-        F.min(
-            F.struct(
-                (-F.col("overlap")).alias("neg_overlap"),
-                F.col("group_uuid").isNull().alias("null_group"),
-                F.col("group_uuid").alias("group_uuid"),
-            )
-        ).alias("best")
+    rank = F.coalesce(F.col("group_rank"), F.lit(_SHIFT - 1))
+    key = (F.lit(_TOP) - F.col("overlap")).cast("long") * F.lit(_SHIFT) + rank
+    best = pairs.groupBy(*CUSTOMER_KEYS).agg(F.min(key).alias("key"))
+    best = best.select(
+        *CUSTOMER_KEYS,
+        (F.lit(_TOP) - F.expr(f"key div {_SHIFT}")).cast("bigint").alias("overlap"),
+        F.expr(f"key % {_SHIFT}").alias("best_rank"),
+    )
+    names = checked_broadcast(
+        _ranked_groups(groups).select(F.col("group_rank").alias("best_rank"), F.col("group_uuid").alias("best_uuid"))
+        .distinct()
     )
-    overlap = (-F.col("best.neg_overlap")).cast("bigint")
-    return best.select(
+    joined = best.join(names, "best_rank", "left")
+    return joined.select(
         *CUSTOMER_KEYS,
-        F.when(overlap > 0, F.col("best.group_uuid")).otherwise(F.lit("")).alias("group_uuid"),
-        overlap.alias("overlap"),
+        F.when(F.col("overlap") > 0, F.col("best_uuid")).otherwise(F.lit("")).alias("group_uuid"),
+        "overlap",
     )
 
 
@@ -85,7 +108,7 @@ def best_group(cust_tags: DataFrame, groups: DataFrame) -> DataFrame:
     The caller decides what an empty catalog means (no assignments); this
     function only matches.
     """
-    return best_of_overlaps(pair_overlaps(cust_tags, groups))
+    return best_of_pairs(pair_counts(cust_tags, groups), groups)
 
 
 def assignment_audit(

@@ -62,9 +62,8 @@ def group_reach(spark: SparkSession, data_dir: str, exec_date: str = REPORT_DATE
     """Per group: customers sharing any tag with it, customers it wins, and the ratio."""
     groups = _groups(spark, data_dir)
     cust = tags_for(spark, data_dir, exec_date)
-    pairs = matching.pair_overlaps(cust, groups)
-    overlaps = pairs.filter(F.col("overlap") > 0)
-    assigned = matching.best_of_overlaps(pairs)
+    overlaps = matching.score_overlaps(cust, groups)
+    assigned = matching.best_group(cust, groups)
     if groups.isEmpty():
         assigned = assigned.limit(0)
     return analytics.group_reach(groups, overlaps, assigned, exec_date)

@@ -16,11 +16,24 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster when it has fewer splits than task slots.
+
+    A large table already has many splits and is returned as is; a table
+    stored as one or two unsplittable row groups would otherwise run its
+    whole first stage in one or two tasks.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one stored table of a data folder."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed customer feed with its fixed 77-column schema."""
-    return read_landed_feed(spark, table_path(data_dir, "customer_feed"))
+    """The landed customer feed with its fixed 77-column schema, spread over the cluster."""
+    return spread(read_landed_feed(spark, table_path(data_dir, "customer_feed")))
