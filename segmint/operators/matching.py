@@ -3,12 +3,13 @@
 A customer's overlap with a group is the number of distinct trimmed tags
 the two arrays share. Instead of pairing every customer with every group,
 matching runs as an inverted index: each customer's distinct tags are
-equi-joined to a small broadcast ``tag -> group`` index, and overlaps are
-counted per (customer, group). Only pairs sharing a tag are ever produced.
+equi-joined to a small broadcast ``tag -> catalog rows`` index, the hit
+lists are gathered back per customer, and overlaps are run lengths in the
+sorted list. Groups sharing no tag with a customer are never touched.
 
 When the tag snapshot was aggregated in the same plan, its output is hash
 partitioned by ``(exec_date, cust_uuid)``; the explode, broadcast join and
-all later aggregations keep that partitioning, so matching adds no shuffle.
+regrouping keep that partitioning, so matching adds no shuffle.
 """
 
 from __future__ import annotations
@@ -21,94 +22,105 @@ from segmint.operators.joins import checked_broadcast
 from segmint.operators.scoring import CUSTOMER_KEYS
 
 
-def _ranked_groups(groups: DataFrame) -> DataFrame:
-    """Catalog rows with a row id and the rank of their ``group_uuid`` (binary order, NULL last).
+def _numbered_groups(groups: DataFrame) -> DataFrame:
+    """Catalog rows numbered in ``group_uuid`` order (binary, NULL last).
 
-    The catalog is a small dimension, so ranking it in one ordered window is cheap.
+    The number tells catalog rows apart when a ``group_uuid`` repeats, and
+    the lowest number among equally good rows is the lowest group id. The
+    catalog is a small dimension, so numbering it in one ordered window is
+    cheap.
     """
-    rows = groups.select("group_uuid", "tags", F.monotonically_increasing_id().alias("group_row"))
-    rank = F.dense_rank().over(Window.orderBy(F.col("group_uuid").asc_nulls_last()))
-    return rows.withColumn("group_rank", rank.cast("long"))
+    order = Window.orderBy(F.col("group_uuid").asc_nulls_last(), F.col("tags").cast("string"))
+    return groups.select("group_uuid", "tags").withColumn("group_row", F.row_number().over(order).cast("long"))
 
 
 def group_tag_index(groups: DataFrame) -> DataFrame:
-    """``(tag, group_uuid, group_row, group_rank)``: one row per distinct trimmed tag of a catalog row.
+    """``(tag, group_row)``: one row per distinct trimmed tag of a numbered catalog row."""
+    return _numbered_groups(groups).select("group_row", F.explode(tag_set("tags")).alias("tag"))
 
-    ``group_row`` tells catalog rows apart when a ``group_uuid`` repeats;
-    ``group_rank`` orders group ids for the tie-break.
-    """
-    rows = _ranked_groups(groups)
-    return rows.select("group_uuid", "group_row", "group_rank", F.explode(tag_set("tags")).alias("tag"))
+
+def _group_names(groups: DataFrame) -> DataFrame:
+    return checked_broadcast(_numbered_groups(groups).select("group_row", "group_uuid"))
 
 
-def pair_counts(cust_tags: DataFrame, groups: DataFrame) -> DataFrame:
-    """Shared tags per (customer, catalog row) for rows sharing a tag, plus a zero row.
+def catalog_hits(cust_tags: DataFrame, groups: DataFrame) -> DataFrame:
+    """Per customer, the sorted list of catalog rows hit by each of its distinct tags.
 
-    Every customer keeps at least one row: tags matching no group (or no tags
-    at all) give a row with NULL group columns and overlap 0, so the best
-    group is chosen without joining the customers back.
+    A catalog row appears once for every tag it shares with the customer, so
+    the length of its run in the sorted list is the overlap. The per-tag
+    lists come from a small broadcast index; the customer's tags are
+    exploded and gathered again by the same keys, which keeps the snapshot's
+    partitioning (no shuffle when the snapshot was aggregated in the same
+    plan) and moves one row per tag, not one per (customer, group) pair.
     """
-    index = checked_broadcast(group_tag_index(groups))
+    tag_rows = checked_broadcast(
+        group_tag_index(groups).groupBy("tag").agg(F.collect_list("group_row").alias("rows"))
+    )
     cust_long = cust_tags.select(*CUSTOMER_KEYS, F.explode_outer(tag_set("tags")).alias("tag"))
-    return (
-        cust_long.join(index, "tag", "left")
-        .groupBy(*CUSTOMER_KEYS, "group_row", "group_rank", "group_uuid")
-        .agg(F.count("group_row").alias("overlap"))
+    hits = cust_long.join(tag_rows, "tag", "left").groupBy(*CUSTOMER_KEYS).agg(
+        F.array_sort(F.flatten(F.collect_list("rows"))).alias("hits")
     )
+    return hits
 
 
-def score_overlaps(cust_tags: DataFrame, groups: DataFrame) -> DataFrame:
-    """``(exec_date, cust_uuid, group_uuid, overlap)`` for every pair sharing a tag.
+def _best_run(hits):
+    """``struct<overlap, group_row>`` of the longest run; the lowest row wins a tie.
 
-    Comparison is exact after trimming Unicode white space; ``''`` matches
-    nothing. A ``group_uuid`` on several catalog rows keeps its highest overlap.
+    Rows are numbered in group id order and the list is sorted ascending,
+    so keeping only strictly longer runs keeps the lowest group id.
     """
-    return (
-        pair_counts(cust_tags, groups)
-        .filter(F.col("overlap") > 0)
-        .groupBy(*CUSTOMER_KEYS, "group_uuid")
-        .agg(F.max("overlap").alias("overlap"))
+    init = F.struct(
+        F.lit(None).cast("long").alias("prev"), F.lit(0).cast("long").alias("run"),
+        F.lit(0).cast("long").alias("best"), F.lit(None).cast("long").alias("best_row"),
     )
 
+    def step(acc, x):
+        run = F.when(acc["prev"].isNotNull() & (acc["prev"] == x), acc["run"] + 1).otherwise(F.lit(1).cast("long"))
+        better = run > acc["best"]
+        return F.struct(
+            x.cast("long").alias("prev"), run.alias("run"),
+            F.when(better, run).otherwise(acc["best"]).alias("best"),
+            F.when(better, x.cast("long")).otherwise(acc["best_row"]).alias("best_row"),
+        )
 
-_SHIFT = 1 << 31  # room for the group rank
-_TOP = 1 << 20  # above any possible overlap (distinct tags of one customer)
+    return F.aggregate(hits, init, step, lambda acc: F.struct(acc["best"].alias("overlap"), acc["best_row"].alias("group_row")))
 
 
-def best_of_pairs(pairs: DataFrame, groups: DataFrame) -> DataFrame:
-    """Highest overlap per customer; ties go to the lowest ``group_uuid``, NULL last.
+def score_overlaps(cust_tags: DataFrame, groups: DataFrame) -> DataFrame:
+    """``(exec_date, cust_uuid, group_uuid, overlap)`` for every pair sharing a tag.
 
-    Overlap and group rank are packed into one long, so the choice is a
-    plain ``min`` that aggregates map-side. A best overlap of 0 gives
-    ``group_uuid = ''`` (never NULL).
+    Comparison is exact after trimming Unicode white space; ``''`` matches
+    nothing. A ``group_uuid`` on several catalog rows keeps its highest
+    overlap. Shared tags are counted per customer and catalog row number
+    (names are attached afterwards from the small catalog).
     """
-    rank = F.coalesce(F.col("group_rank"), F.lit(_SHIFT - 1))
-    key = (F.lit(_TOP) - F.col("overlap")).cast("long") * F.lit(_SHIFT) + rank
-    best = pairs.groupBy(*CUSTOMER_KEYS).agg(F.min(key).alias("key"))
-    best = best.select(
-        *CUSTOMER_KEYS,
-        (F.lit(_TOP) - F.expr(f"key div {_SHIFT}")).cast("bigint").alias("overlap"),
-        F.expr(f"key % {_SHIFT}").alias("best_rank"),
-    )
-    names = checked_broadcast(
-        _ranked_groups(groups).select(F.col("group_rank").alias("best_rank"), F.col("group_uuid").alias("best_uuid"))
-        .distinct()
-    )
-    joined = best.join(names, "best_rank", "left")
-    return joined.select(
-        *CUSTOMER_KEYS,
-        F.when(F.col("overlap") > 0, F.col("best_uuid")).otherwise(F.lit("")).alias("group_uuid"),
-        "overlap",
+    index = checked_broadcast(group_tag_index(groups))
+    cust_long = cust_tags.select(*CUSTOMER_KEYS, F.explode(tag_set("tags")).alias("tag"))
+    per_row = cust_long.join(index, "tag", "inner").groupBy(*CUSTOMER_KEYS, "group_row").agg(
+        F.count(F.lit(1)).alias("overlap")
     )
+    named = per_row.join(_group_names(groups), "group_row", "inner")
+    return named.groupBy(*CUSTOMER_KEYS, "group_uuid").agg(F.max("overlap").alias("overlap"))
 
 
 def best_group(cust_tags: DataFrame, groups: DataFrame) -> DataFrame:
     """Assign every snapshot customer its best group: one row per ``cust_tags`` row.
 
-    The caller decides what an empty catalog means (no assignments); this
+    Most shared tags wins, ties go to the lowest ``group_uuid`` (NULL last),
+    and a best overlap of 0 gives ``group_uuid = ''`` (never NULL). The
+    caller decides what an empty catalog means (no assignments); this
     function only matches.
     """
-    return best_of_pairs(pair_counts(cust_tags, groups), groups)
+    hits = catalog_hits(cust_tags, groups)
+    best = hits.select(*CUSTOMER_KEYS, _best_run(F.col("hits")).alias("b")).select(
+        *CUSTOMER_KEYS, F.col("b.overlap").cast("bigint").alias("overlap"), F.col("b.group_row").alias("group_row")
+    )
+    joined = best.join(_group_names(groups), "group_row", "left")
+    return joined.select(
+        *CUSTOMER_KEYS,
+        F.when(F.col("overlap") > 0, F.col("group_uuid")).otherwise(F.lit("")).alias("group_uuid"),
+        "overlap",
+    )
 
 
 def assignment_audit(
