@@ -28,34 +28,30 @@ def date_steps(dates: DataFrame, date_col: str = "exec_date") -> DataFrame:
 
 
 def _pair_with_next(rows: DataFrame, steps: DataFrame, value_cols: list[str]) -> DataFrame:
-    """Full outer join of each date's rows with the next date's rows by customer.
+    """Each customer's values on consecutive dates side by side, in one shuffle.
 
-    Returns ``from_date, to_date, cust_uuid`` and ``from_<c>``/``to_<c>`` for
-    each value column; a side missing on one date is NULL.
+    Every row is sent to the step that starts on its date (as the ``from``
+    side) and to the step that ends on it (as the ``to`` side), then rows are
+    grouped by customer and step: no self-join. Returns ``from_date,
+    to_date, cust_uuid`` and ``from_<c>``/``to_<c>`` per value column; a side
+    missing on one date is NULL.
     """
     steps = checked_broadcast(steps)
     src = rows.filter(F.col("cust_uuid").isNotNull())
-    left = src.join(steps, src["exec_date"] == steps["from_date"], "inner").select(
-        "from_date", "to_date", F.col("cust_uuid").alias("l_cust"),
-        *[F.col(c).alias(f"from_{c}") for c in value_cols],
+    as_from = src.join(steps, src["exec_date"] == steps["from_date"], "inner").select(
+        "from_date", "to_date", "cust_uuid", F.lit(True).alias("is_from"), *value_cols
     )
-    right = src.join(steps, src["exec_date"] == steps["to_date"], "inner").select(
-        F.col("from_date").alias("r_from"), F.col("to_date").alias("r_to"),
-        F.col("cust_uuid").alias("r_cust"),
-        *[F.col(c).alias(f"to_{c}") for c in value_cols],
-    )
-    joined = left.join(
-        right,
-        (left["l_cust"] == right["r_cust"]) & (left["to_date"] == right["r_to"]),
-        "full_outer",
-    )
-    return joined.select(
-        F.coalesce("from_date", "r_from").alias("from_date"),
-        F.coalesce("to_date", "r_to").alias("to_date"),
-        F.coalesce("l_cust", "r_cust").alias("cust_uuid"),
-        *[F.col(f"from_{c}") for c in value_cols],
-        *[F.col(f"to_{c}") for c in value_cols],
+    as_to = src.join(steps, src["exec_date"] == steps["to_date"], "inner").select(
+        "from_date", "to_date", "cust_uuid", F.lit(False).alias("is_from"), *value_cols
     )
+    sides = as_from.unionByName(as_to)
+    aggs = []
+    for c in value_cols:
+        aggs.append(F.first(F.when(F.col("is_from"), F.col(c)), ignorenulls=True).alias(f"from_{c}"))
+        aggs.append(F.first(F.when(~F.col("is_from"), F.col(c)), ignorenulls=True).alias(f"to_{c}"))
+    aggs.append(F.max(F.col("is_from").cast("int")).alias("has_from"))
+    aggs.append(F.max((~F.col("is_from")).cast("int")).alias("has_to"))
+    return sides.groupBy("from_date", "to_date", "cust_uuid").agg(*aggs)
 
 
 def segment_sizes(assignments: DataFrame) -> DataFrame:
@@ -68,6 +64,11 @@ def segment_sizes(assignments: DataFrame) -> DataFrame:
 def segment_transitions(assignments: DataFrame, steps: DataFrame) -> DataFrame:
     """Customers moving from one group to another between consecutive dates."""
     pairs = _pair_with_next(assignments, steps, ["group_uuid"])
+    pairs = pairs.select(
+        "from_date", "to_date",
+        F.when(F.col("has_from") == 1, F.col("from_group_uuid")).alias("from_group_uuid"),
+        F.when(F.col("has_to") == 1, F.col("to_group_uuid")).alias("to_group_uuid"),
+    )
     return pairs.groupBy(
         "from_date", "to_date",
         F.col("from_group_uuid").alias("from_group"), F.col("to_group_uuid").alias("to_group"),

@@ -3,7 +3,8 @@
 Each ``<name>.sql`` beside this module describes the result of the entry
 point of the same name over the tables registered as views. A line
 ``-- include: <other>`` is replaced by the body of ``<other>.sql``, so the
-feed scoring is written once.
+feed scoring is written once; files whose name starts with ``_`` are only
+included, never run on their own.
 """
 
 from __future__ import annotations
@@ -26,4 +27,4 @@ def reference_sql(name: str) -> str:
 
 def available() -> list[str]:
     """Names of the entry points that have reference SQL."""
-    return sorted(p.stem for p in _HERE.glob("*.sql"))
+    return sorted(p.stem for p in _HERE.glob("*.sql") if not p.stem.startswith("_"))
