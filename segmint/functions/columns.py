@@ -138,3 +138,9 @@ def local_minute_key(ts: Column | str) -> Column:
 def date_key_to_date(key: Column | str) -> Column:
     """``yyyyMMdd`` text to a date; NULL when it does not parse."""
     return F.to_date(_col(key), "yyyyMMdd")
+
+
+def with_actor(df, actor: str | None = None, col: str = "user_email"):
+    """Add the acting user: ``actor`` when given, else the session user."""
+    value = F.lit(actor) if actor is not None else F.session_user()
+    return df.withColumn(col, value)

@@ -138,3 +138,18 @@ def reconcile(catalog: DataFrame, upload: DataFrame) -> DataFrame:
         F.coalesce("u_key", "c_key").alias(KEY),
         F.when(F.col("c_key").isNull(), F.lit("upload_only")).otherwise(F.lit("catalog_only")).alias("side"),
     )
+
+
+def write_back(target: DataFrame, values: DataFrame, key: str, column: str) -> DataFrame:
+    """Set ``column`` of ``target`` from ``values`` (``key``, ``column``) for the keys present.
+
+    One left join with a match marker; rows without a value keep theirs.
+    ``values`` must hold each key at most once.
+    """
+    v = values.select(F.col(key).alias("_wb_key"), F.col(column).alias("_wb_value"), F.lit(True).alias("_wb_hit"))
+    joined = target.join(v, target[key] == v["_wb_key"], "left")
+    out = [
+        F.when(F.col("_wb_hit"), F.col("_wb_value")).otherwise(target[c]).alias(c) if c == column else target[c]
+        for c in target.columns
+    ]
+    return joined.select(*out)
