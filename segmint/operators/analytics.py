@@ -1,8 +1,8 @@
 """Reports over tag snapshots and segment assignments.
 
 All of them aggregate per date, tag or group after a map-side combine;
-date-to-date comparisons join each date's rows to the next date's by
-customer id, with the small list of dates broadcast.
+date-to-date comparisons bring each customer's rows of consecutive dates
+together in one shuffle, with the small list of dates broadcast.
 """
 
 from __future__ import annotations
@@ -27,24 +27,33 @@ def date_steps(dates: DataFrame, date_col: str = "exec_date") -> DataFrame:
     ).filter(F.col("to_date").isNotNull())
 
 
+def _date_links(steps: DataFrame) -> DataFrame:
+    """``(exec_date, prev_date, next_date)`` for every date taking part in a step."""
+    nxt = steps.select(F.col("from_date").alias("exec_date"), F.col("to_date").alias("next_date"))
+    prv = steps.select(F.col("to_date").alias("exec_date"), F.col("from_date").alias("prev_date"))
+    return nxt.join(prv, "exec_date", "full_outer").select("exec_date", "prev_date", "next_date")
+
+
 def _pair_with_next(rows: DataFrame, steps: DataFrame, value_cols: list[str]) -> DataFrame:
     """Each customer's values on consecutive dates side by side, in one shuffle.
 
-    Every row is sent to the step that starts on its date (as the ``from``
-    side) and to the step that ends on it (as the ``to`` side), then rows are
-    grouped by customer and step: no self-join. Returns ``from_date,
-    to_date, cust_uuid`` and ``from_<c>``/``to_<c>`` per value column; a side
-    missing on one date is NULL.
+    One broadcast join attaches each date's previous and next date; every
+    row is then emitted twice, as the ``from`` side of the step starting on
+    its date and as the ``to`` side of the step ending on it, and the rows
+    are grouped by customer and step: the input is read once and never
+    joined to itself. Returns ``from_date, to_date, cust_uuid``,
+    ``from_<c>``/``to_<c>`` per value column (NULL for a missing side) and
+    ``has_from``/``has_to`` markers.
     """
-    steps = checked_broadcast(steps)
-    src = rows.filter(F.col("cust_uuid").isNotNull())
-    as_from = src.join(steps, src["exec_date"] == steps["from_date"], "inner").select(
-        "from_date", "to_date", "cust_uuid", F.lit(True).alias("is_from"), *value_cols
+    links = checked_broadcast(_date_links(steps))
+    src = rows.filter(F.col("cust_uuid").isNotNull()).join(links, "exec_date", "inner")
+    roles = F.array(
+        F.struct(F.col("exec_date").alias("from_date"), F.col("next_date").alias("to_date"), F.lit(True).alias("is_from")),
+        F.struct(F.col("prev_date").alias("from_date"), F.col("exec_date").alias("to_date"), F.lit(False).alias("is_from")),
     )
-    as_to = src.join(steps, src["exec_date"] == steps["to_date"], "inner").select(
-        "from_date", "to_date", "cust_uuid", F.lit(False).alias("is_from"), *value_cols
+    sides = src.select("cust_uuid", *value_cols, F.inline(roles)).filter(
+        F.col("from_date").isNotNull() & F.col("to_date").isNotNull()
     )
-    sides = as_from.unionByName(as_to)
     aggs = []
     for c in value_cols:
         aggs.append(F.first(F.when(F.col("is_from"), F.col(c)), ignorenulls=True).alias(f"from_{c}"))
