@@ -81,6 +81,11 @@ def tag_set(arr: Column | str) -> Column:
     return F.coalesce(F.array_distinct(trimmed), F.array().cast("array<string>"))
 
 
+def tag_overlap(a: Column | str, b: Column | str) -> Column:
+    """Distinct trimmed tags two arrays share; NULL or empty arrays share none."""
+    return F.size(F.array_intersect(tag_set(a), tag_set(b))).cast("bigint")
+
+
 def parse_tag_list(c: Column | str) -> Column:
     """Parse uploaded list text: drop every ``[``, ``]`` and ``'``, split on commas.
 
@@ -100,6 +105,13 @@ def render_tags(arr: Column | str) -> Column:
     return F.coalesce(F.array_join(_col(arr), ","), F.lit(""))
 
 
+def render_value(c: Column | str, dtype) -> Column:
+    """A cell as text for change logs: arrays comma-joined (NULL as ``''``), scalars cast."""
+    from pyspark.sql.types import ArrayType
+
+    return render_tags(c) if isinstance(dtype, ArrayType) else _col(c).cast("string")
+
+
 def head_tags(arr: Column | str, n: int = 10) -> Column:
     """Comma-join the first ``n`` elements in stored order, NULLs skipped, NULL gives ``''``."""
     return F.coalesce(F.array_join(F.slice(_col(arr), 1, n), ","), F.lit(""))

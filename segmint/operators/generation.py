@@ -67,6 +67,21 @@ def build_prompts(groups: DataFrame) -> DataFrame:
     return groups.select("group_uuid", head_tags("tags", 10).alias("head_tags"), prompt_text().alias("prompt_text"))
 
 
+def select_groups(groups: DataFrame, group_ids: list[str] | DataFrame | None) -> DataFrame:
+    """Catalog rows to generate copy for: all when ``group_ids`` is empty or None.
+
+    A list filters with ``isin``; a DataFrame of ids (column ``group_uuid``)
+    filters with a semi join, so a long id list never passes through the driver.
+    """
+    if group_ids is None:
+        return groups
+    if isinstance(group_ids, DataFrame):
+        return groups.join(group_ids.select("group_uuid").distinct(), "group_uuid", "left_semi")
+    if not group_ids:
+        return groups
+    return groups.filter(F.col("group_uuid").isin(list(group_ids)))
+
+
 def request_json(text: Column, system_text: str) -> Column:
     """One model request: the text as a user turn plus a system instruction."""
     contents = F.array(

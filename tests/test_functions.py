@@ -80,3 +80,12 @@ def test_render_tags_null_is_empty(spark):
     assert _one(spark, C.render_tags("v"), None, "v array<string>") == ""
     assert _one(spark, C.render_tags("v"), ["A", " B"], "v array<string>") == "A, B"
     assert _one(spark, F.col("v"), "x") == "x"
+
+
+def test_tag_overlap_and_render_value(spark):
+    df = spark.createDataFrame([([" A", "B", "B"], ["A\t", "C", ""])], "a array<string>, b array<string>")
+    assert df.select(C.tag_overlap("a", "b").alias("o")).first()["o"] == 1
+    assert df.select(C.render_value("a", df.schema["a"].dataType).alias("r")).first()["r"] == " A,B,B"
+    n = spark.createDataFrame([(None, 5)], "a array<string>, n int")
+    assert n.select(C.tag_overlap("a", "a").alias("o")).first()["o"] == 0
+    assert n.select(C.render_value("n", n.schema["n"].dataType).alias("r")).first()["r"] == "5"

@@ -82,3 +82,11 @@ def test_generate_copy_keeps_null_fields(spark, scratch_dir):
     staged = g.withColumn("prompt_text", generation.prompt_text()).withColumn("selected", F.lit(True))
     row = generation.generate_text(staged, "prompt_text", "marketing_copy", digest_factory, when_col="selected").first()
     assert row["marketing_copy"] == hashlib.md5("使用以下資訊生成文本：\n標籤: \n合規要求: \n題目: ".encode()).hexdigest()
+
+
+def test_select_groups_by_list_or_table(spark):
+    g = groups_frame(spark, [("g1", None), ("g2", None), ("g3", None)])
+    assert generation.select_groups(g, []).count() == 3
+    assert {r["group_uuid"] for r in generation.select_groups(g, ["g2", "zz"]).collect()} == {"g2"}
+    ids = spark.createDataFrame([("g3",), ("g3",)], "group_uuid string")
+    assert {r["group_uuid"] for r in generation.select_groups(g, ids).collect()} == {"g3"}
