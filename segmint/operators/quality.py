@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from segmint.functions.columns import date_key_to_date, local_date, trim_unicode
+from segmint.operators.joins import checked_broadcast
 from segmint.sources.feed import FEED_COLUMNS, LANDED_COLUMNS, SCORE_COLUMNS
 
 
@@ -54,8 +55,10 @@ def feed_quality_report(feed: DataFrame) -> DataFrame:
             ).alias("late_files"),
         )
     )
+    # Equal rows share their (date, id), so only rows of repeated keys are compared whole.
     dups = (
-        feed.groupBy(*LANDED_COLUMNS)
+        _rows_of_keys(feed, _repeated_keys(feed))
+        .groupBy(*LANDED_COLUMNS)
         .agg(F.count(F.lit(1)).alias("n"))
         .groupBy(F.col("feed_date").alias("exec_date"))
         .agg(F.sum(F.col("n") - 1).alias("exact_duplicate_rows"))
@@ -71,18 +74,39 @@ def feed_quality_report(feed: DataFrame) -> DataFrame:
     )
 
 
+def _repeated_keys(feed: DataFrame) -> DataFrame:
+    """``(feed_date, IDENTIFIER_ID, rows)`` of ids (NULL as one) on more than one row of a date."""
+    return (
+        feed.groupBy("feed_date", "IDENTIFIER_ID")
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .filter(F.col("rows") > 1)
+    )
+
+
+def _rows_of_keys(feed: DataFrame, keys: DataFrame) -> DataFrame:
+    """Feed rows whose (date, id) is among ``keys`` (NULL ids matched as a value).
+
+    Only these rows can repeat one another, so whole-row comparisons run on
+    them alone instead of shuffling the full feed.
+    """
+    k = checked_broadcast(keys.select(F.col("feed_date").alias("k_date"), F.col("IDENTIFIER_ID").alias("k_id")))
+    cond = (feed["feed_date"] == k["k_date"]) & feed["IDENTIFIER_ID"].eqNullSafe(k["k_id"])
+    return feed.join(k, cond, "left_semi")
+
+
 def feed_repeated_ids(feed: DataFrame) -> DataFrame:
     """Ids found on more than one row of a date, with distinct rows and files."""
+    keyed = feed.filter(F.col("IDENTIFIER_ID").isNotNull())
+    keys = _repeated_keys(keyed)
     row = F.struct(*[F.col(c) for c in FEED_COLUMNS])
-    return (
-        feed.filter(F.col("IDENTIFIER_ID").isNotNull())
-        .groupBy(F.col("feed_date").alias("exec_date"), F.col("IDENTIFIER_ID").alias("cust_uuid"))
-        .agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count_distinct(row).alias("distinct_rows"),
-            F.count_distinct("source_file").alias("files"),
-        )
-        .filter(F.col("rows") > 1)
+    detail = _rows_of_keys(keyed, keys).groupBy("feed_date", "IDENTIFIER_ID").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct(row).alias("distinct_rows"),
+        F.count_distinct("source_file").alias("files"),
+    )
+    return detail.select(
+        F.col("feed_date").alias("exec_date"), F.col("IDENTIFIER_ID").alias("cust_uuid"),
+        "rows", "distinct_rows", "files",
     )
 
 
