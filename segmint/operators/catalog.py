@@ -94,10 +94,11 @@ def merge_changes(catalog: DataFrame, upload: DataFrame, mode: str = "all_change
     if mode not in ("all_changed", "first_changed"):
         raise ValueError(f"unknown merge mode {mode!r}")
     joined = _join_upload(catalog, upload, "left")
+    matched = F.col(f"new_{KEY}").isNotNull()
     out = [F.col(f"old_{KEY}").alias(KEY)]
     earlier_changed = F.lit(False)
     for c in VALUE_COLUMNS:
-        changed = F.coalesce(_changed(c), F.lit(False))
+        changed = matched & F.coalesce(_changed(c), F.lit(False))
         apply = changed if mode == "all_changed" else (changed & ~earlier_changed)
         new_value = empty_if_null(f"new_{c}") if c == "tags" else F.col(f"new_{c}")
         out.append(F.when(apply, new_value).otherwise(F.col(f"old_{c}")).alias(c))

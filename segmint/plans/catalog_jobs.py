@@ -106,8 +106,18 @@ def refresh_group_catalog_first_changed(
 def catalog_change_log(
     spark: SparkSession, data_dir: str, upload_time: datetime = UPLOAD_TIME, run_time: datetime = RUN_TIME
 ) -> DataFrame:
-    """Every cell one upload changes, as appended to the change log."""
-    store, _, _, _ = _refresh_one(spark, data_dir, "all_changed", upload_time, run_time)
+    """Every cell one upload would change, appended to a change log and read back.
+
+    Repeated upload rows give repeated log rows; unlike the refresh itself,
+    listing the changes does not reject an upload that repeats a key.
+    """
+    uploads = read_table(spark, data_dir, "group_uploads")
+    log = read_table(spark, data_dir, "access_log")
+    name_row = uploads.filter(F.col("upload_time") == F.lit(upload_time)).select("upload_name").first()
+    executor = access.uploader_of(log, GROUP_BUCKET, name_row["upload_name"]) if name_row else access.UNKNOWN_USER
+    store = CatalogStore(spark, new_run_dir(spark, "catalog"))
+    groups = read_table(spark, data_dir, "group_catalog").select(*CATALOG_COLUMNS)
+    store.append_changes(catalog.diff_cells(groups, upload_rows(uploads, upload_time), executor, run_stamp(run_time)))
     return store.change_log()
 
 

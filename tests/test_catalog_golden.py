@@ -58,6 +58,7 @@ def test_all_changed_and_first_changed_merges(spark):
     assert full["g2"]["description"] is None and full["g2"]["marketing_copy"] == "m1"
     assert full["g3"]["marketing_copy"] == "m2"
     assert full["g4"]["tags"] == ["A", " B"]
+    assert full["g5"] == dict(zip(full["g5"].keys(), STORED[4]))
     first = _by_key(catalog.merge_changes(stored, upload, "first_changed"))
     assert first["g1"]["tags"] == ["A", "C"] and first["g1"]["prompt"] == "p1"
     assert first["g3"]["marketing_copy"] == "m2"
