@@ -19,15 +19,17 @@ _FALLBACK_SUBDIR = "segmint-work"
 def work_root(spark: SparkSession) -> str:
     """The shared folder jobs write to: the session's ``spark.checkpoint.dir``.
 
-    When the session names none, a folder under the SQL warehouse is used and
+    When the session names none, the checkpoint directory already set on the
+    context is used; failing that, a folder under the SQL warehouse is
     registered as the checkpoint directory, so lineage cuts land there too.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        root = f"{warehouse.rstrip('/')}/{_FALLBACK_SUBDIR}"
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(f"{root}/checkpoints")
+        spark.sparkContext.setCheckpointDir(f"{warehouse.rstrip('/')}/{_FALLBACK_SUBDIR}")
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
