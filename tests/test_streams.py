@@ -79,3 +79,20 @@ def test_access_streams_match_batch(spark, sf0001, scratch_dir):
     want = on_time.groupBy(F.col("w.start").alias("window_start"), "method").count()
     got = access_stream.hourly(store)
     assert _rows(got, ["window_start", "method", "entries"]) == _rows(want, ["window_start", "method", "count"])
+
+
+def test_late_files_rederive_their_dates_after_a_restart(spark, sf0001, scratch_dir):
+    feed = read_feed(spark, sf0001)
+    files = [r["source_file"] for r in feed.select("source_file", "landed_at").distinct().orderBy("landed_at").collect()]
+    landing = f"{scratch_dir}/landing"
+    store = feed_stream.FeedStreamStore(spark, scratch_dir)
+    rules = read_table(spark, sf0001, "tag_rules")
+    half = len(files) // 2
+    for i, f in enumerate(files):
+        feed.filter(F.col("source_file") == f).select(*LANDED_COLUMNS).coalesce(1).write.mode("append").parquet(landing)
+        if i == half:
+            feed_stream.run_tag_stream(spark, landing, rules, store, files_per_batch=5)
+    feed_stream.run_tag_stream(spark, landing, rules, store, files_per_batch=5)
+    batch = scoring.customer_tags_from_feed(feed, rules)
+    cols = ["exec_date", "cust_uuid", "tags"]
+    assert _rows(store.snapshots(), cols) == _rows(batch, cols)
