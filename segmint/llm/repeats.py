@@ -11,6 +11,7 @@ shares its place with another document.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +21,11 @@ from pyspark.sql import types as T
 
 WINDOW = 50
 GRAM = 12
-# Bytes of text whose runs are packed together, and run bytes that a partition should get.
-SLICE_BYTES = 24_000_000
-PARTITION_BYTES = 48_000_000
+# Bytes of text that are cut into runs at once, slices whose runs are packed together, and run bytes
+# that a partition should get.
+SLICE_BYTES = 4_000_000
+PACKED_SLICES = 4
+PARTITION_BYTES = 24_000_000
 # Longest run, in windows, so that a long stretch of one byte stays in small pieces.
 LONGEST_RUN = 200
 # In place of a gram's offset: the whole run is known to repeat an earlier document.
@@ -43,8 +46,18 @@ def covered_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     digits = max(1, round(3.5 * total / PARTITION_BYTES))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, marks, data, ends in _joined(batches):
-            yield from _dealt_runs(ids, marks, data, ends, window, digits)
+        import zstandard
+
+        pack = zstandard.ZstdCompressor(level=3).compress
+        slices = _joined(batches)
+        while several := list(islice(slices, PACKED_SLICES)):
+            dealt: dict[int, list[tuple[list[np.ndarray], bytes]]] = {}
+            for ids, marks, data, ends in several:
+                for digit, runs, content in _dealt_runs(ids, marks, data, ends, window, digits):
+                    dealt.setdefault(digit, []).append((runs, content))
+            for digit, parts in dealt.items():
+                packed = [pack(_to_bytes([p[0] for p in parts])), pack(b"".join(p[1] for p in parts))]
+                yield pa.RecordBatch.from_arrays([pa.array([x]) for x in (digit, *packed)], ["digit", "runs", "data"])
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import zstandard
@@ -91,10 +104,8 @@ def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.
 
 def _dealt_runs(
     ids: np.ndarray, marks: np.ndarray, data: np.ndarray, ends: np.ndarray, window: int, digits: int
-) -> Iterator[pa.RecordBatch]:
-    """Runs of windows with the same least gram, packed by the partition of that gram."""
-    import zstandard
-
+) -> Iterator[tuple[int, list[np.ndarray], bytes]]:
+    """Runs of windows with the same least gram, by the partition of that gram."""
     least = _least_grams(data, window)
     doc_starts = np.append(0, ends[:-1])
     valid = np.ones(len(least), dtype=bool)
@@ -119,7 +130,6 @@ def _dealt_runs(
     digit = (gram % np.uint64(digits)).astype(np.int64)
     digit[covered] = np.arange(covered.sum()) % digits
 
-    pack = zstandard.ZstdCompressor(level=3).compress
     raw = data.tobytes()
     offset = np.where(covered, COVERED, least[first] - first)
     by_digit = np.argsort(digit, kind="stable")
@@ -130,26 +140,24 @@ def _dealt_runs(
         # A covered run travels without its bytes: nothing is left to compare.
         sizes = np.where(covered[rows], 0, last[rows] - first[rows] + window - 1)
         docs, number = np.unique(doc[rows], return_inverse=True)
-        runs = _to_bytes(
-            [ids[docs], marks[docs], number, first[rows] - doc_starts[doc[rows]], last[rows] - first[rows], offset[rows]]
-        )
-        blob = b"".join([raw[s : s + n] for s, n in zip(first[rows].tolist(), sizes.tolist()) if n])
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([int(digit[rows[0]])]), pa.array([pack(runs)]), pa.array([pack(blob)])], ["digit", "runs", "data"]
-        )
+        runs = [ids[docs], marks[docs], number, first[rows] - doc_starts[doc[rows]], last[rows] - first[rows], offset[rows]]
+        yield int(digit[rows[0]]), runs, b"".join([raw[s : s + n] for s, n in zip(first[rows].tolist(), sizes.tolist()) if n])
 
 
 # How runs are written: documents' ids and marks; each run's document, place, windows and offset of the least gram.
 _TYPES = ("<i8", "<i4", "<i4", "<i8", "u1", "u1")
 
 
-def _to_bytes(columns: list[np.ndarray]) -> bytes:
-    """Columns one after the other, each with its first bytes first, which compresses better."""
-    parts = [np.array([len(columns[0]), len(columns[2])], "<i8").tobytes()]
+def _to_bytes(parts: list[list[np.ndarray]]) -> bytes:
+    """The runs of some slices, column by column, each with its first bytes first, which compresses better."""
+    columns = [np.concatenate(c) for c in zip(*parts)]
+    known = np.cumsum([0, *(len(p[0]) for p in parts[:-1])])
+    columns[2] = columns[2] + np.repeat(known, [len(p[2]) for p in parts])
+    out = [np.array([len(columns[0]), len(columns[2])], "<i8").tobytes()]
     for column, kind in zip(columns, _TYPES):
         values = np.ascontiguousarray(column, dtype=kind)
-        parts.append(values.view(np.uint8).reshape(len(values), -1).T.tobytes())
-    return b"".join(parts)
+        out.append(values.view(np.uint8).reshape(len(values), -1).T.tobytes())
+    return b"".join(out)
 
 
 def _from_bytes(runs: bytes) -> np.ndarray:
