@@ -48,7 +48,7 @@ def covered_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import zstandard
 
-        pack = zstandard.ZstdCompressor(level=3).compress
+        pack = zstandard.ZstdCompressor(level=5).compress
         slices = _joined(batches)
         while several := list(islice(slices, PACKED_SLICES)):
             dealt: dict[int, list[tuple[list[np.ndarray], bytes]]] = {}
@@ -126,7 +126,7 @@ def _dealt_runs(
     # Of equal runs, the one in the smallest document stands for those in larger ones: it covers them.
     order, same = _equal_runs(data, first, last + window - 1, gram, ids[doc])
     first, last, doc, gram = first[order], last[order], doc[order], gram[order]
-    covered = same & (ids[doc] > ids[doc][np.maximum.accumulate(np.where(same, 0, np.arange(len(doc))))])
+    covered = _covered(same, ids[doc])
     digit = (gram % np.uint64(digits)).astype(np.int64)
     digit[covered] = np.arange(covered.sum()) % digits
 
@@ -213,7 +213,7 @@ def _equal_runs(
     content = np.fromiter((digest(raw[a:b]) for a, b in zip(first.tolist(), stop.tolist())), np.uint64, len(first))
     order = np.lexsort((ids, gram, content))
     content, gram = content[order], gram[order]
-    return order, np.append(False, (content[1:] == content[:-1]) & (gram[1:] == gram[:-1]))
+    return order, np.append(False, (content[1:] == content[:-1]) & (gram[1:] == gram[:-1]))[: len(order)]
 
 
 def repeated_runs(
@@ -261,6 +261,18 @@ def repeated_runs(
     return tuple(np.concatenate(x) for x in zip(*out))
 
 
+def _shared(runs: np.ndarray, grams: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Those of ``runs`` whose gram another document has too."""
+    runs = runs[np.lexsort((ids[runs], grams[runs]))]
+    return runs[_in_several(grams[runs], ids[runs])]
+
+
+def _covered(same: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Which of the ordered runs equal a run of a smaller document."""
+    head = np.maximum.accumulate(np.where(same, 0, np.arange(len(same))))
+    return same & (ids > ids[head])
+
+
 def _in_several(group: np.ndarray, ids: np.ndarray) -> np.ndarray:
     """Which entries of a sorted grouping share their group with another document."""
     if not len(group):
@@ -279,7 +291,10 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     are neither cut nor a reason to cut others; rows that share a ``doc_id``
     don't cut each other.
     """
-    spans = covered_spans(docs, window).groupBy("doc_id", "mark").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+    spans = (
+        covered_spans(docs, window).repartition("doc_id", "mark")
+        .groupBy("doc_id", "mark").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+    )
     added = T.StructType([T.StructField("doc_id", T.LongType()), T.StructField("n_bytes", T.LongType()), T.StructField("n_removed", T.LongType()), T.StructField("n_spans", T.LongType()), T.StructField("kept", T.BinaryType())])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
