@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from segmint.functions.columns import local_date_key
-from segmint.operators.joins import checked_broadcast
 
 UNKNOWN_USER = "Unknown user"
 CREATE_METHOD = "storage.objects.create"
@@ -103,7 +102,7 @@ def attribute_versions(versions: DataFrame, log: DataFrame, bucket: str) -> Data
     The upload versions are a small broadcast side; the create entries keep
     their own partitioning, so a hot object name causes no skewed shuffle.
     """
-    v = checked_broadcast(versions.select("upload_name", "upload_time").distinct())
+    v = versions.select("upload_name", "upload_time").distinct()
     c = creates(log).filter((F.col("bucket") == F.lit(bucket)) & _valid_principal())
     joined = c.join(
         v, (c["object_name"] == v["upload_name"]) & (c["timestamp"] <= v["upload_time"]), "inner"

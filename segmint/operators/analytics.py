@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from segmint.functions.columns import trim_unicode
-from segmint.operators.joins import checked_broadcast
 from segmint.operators.scoring import CUSTOMER_KEYS, SCORE_NAMES, usable_rules
 
 
@@ -45,7 +44,7 @@ def _pair_with_next(rows: DataFrame, steps: DataFrame, value_cols: list[str]) ->
     ``from_<c>``/``to_<c>`` per value column (NULL for a missing side) and
     ``has_from``/``has_to`` markers.
     """
-    links = checked_broadcast(_date_links(steps))
+    links = _date_links(steps)
     src = rows.filter(F.col("cust_uuid").isNotNull()).join(links, "exec_date", "inner")
     roles = F.array(
         F.struct(F.col("exec_date").alias("from_date"), F.col("next_date").alias("to_date"), F.lit(True).alias("is_from")),
@@ -154,7 +153,7 @@ def optout_conflicts(assignments: DataFrame, cust_tags: DataFrame) -> DataFrame:
         F.col("exec_date").alias("t_date"), F.col("cust_uuid").alias("t_cust"),
         F.array_sort(F.array_intersect("tags", F.array(*[F.lit(t) for t in OPT_OUT_TAGS]))).alias("flags"),
     ).filter(F.size("flags") > 0)
-    real = assignments.filter(F.col("group_uuid") != F.lit(""))
+    real = assignments.filter(~F.col("group_uuid").eqNullSafe(F.lit("")))
     joined = real.join(
         flags,
         (real["exec_date"] == flags["t_date"]) & real["cust_uuid"].eqNullSafe(flags["t_cust"]),
@@ -188,8 +187,8 @@ def group_dead_tags(groups: DataFrame, tag_rules: DataFrame, held_tags: DataFram
     elems = groups.select(
         "group_uuid", F.explode(F.filter("tags", lambda t: t.isNotNull())).alias("raw")
     ).select("group_uuid", trim_unicode("raw").alias("tag")).distinct()
-    known = checked_broadcast(usable_rules(tag_rules).select(F.col("tag_name").alias("k_tag")).distinct())
-    held = checked_broadcast(held_tags.select(F.col("tag_name").alias("h_tag")).distinct())
+    known = usable_rules(tag_rules).select(F.col("tag_name").alias("k_tag")).distinct()
+    held = held_tags.select(F.col("tag_name").alias("h_tag")).distinct()
     joined = elems.join(known, elems["tag"] == known["k_tag"], "left").join(
         held, elems["tag"] == held["h_tag"], "left"
     )

@@ -99,8 +99,16 @@ def build_requests(df: DataFrame, text_col: str, system_text: str, keep: list[st
     return df.select(*keep, request_json(F.col(text_col), system_text).alias("request"))
 
 
-_CONTENTS_TYPE = "array<struct<parts:array<struct<text:string>>,role:string>>"
-_SYSTEM_TYPE = "struct<parts:array<struct<text:string>>>"
+def _string_at(value: Column, path: str) -> Column:
+    """The string at a path of a JSON value; NULL for anything else, numbers included."""
+    found = F.try_variant_get(value, path, "variant")
+    return F.when(F.schema_of_variant(found) == "STRING", F.try_variant_get(value, path, "string"))
+
+
+def _part_texts(value: Column) -> Column:
+    """The texts of a turn's parts, in order; parts without a string text are left out."""
+    parts = F.coalesce(F.try_variant_get(value, "$.parts", "array<variant>"), F.array().cast("array<variant>"))
+    return F.array_compact(F.transform(parts, lambda p: _string_at(p, "$.text")))
 
 
 def request_check(requests: DataFrame) -> DataFrame:
@@ -108,36 +116,33 @@ def request_check(requests: DataFrame) -> DataFrame:
 
     Tests, in order: ``null`` (no request), ``not_json`` (not a JSON object),
     ``no_contents`` (contents missing, not an array, or empty),
-    ``no_user_text`` (no user turn with a non-blank text part).
+    ``no_user_text`` (no user turn with a non-blank text part). Each element of
+    the contents is judged on its own, so an odd one doesn't spoil the others.
     """
     req = F.col("request")
-    is_object = F.json_object_keys(req).isNotNull()
-    contents_text = F.get_json_object(req, "$.contents")
-    n_contents = F.json_array_length(contents_text)
-    contents = F.from_json(contents_text, _CONTENTS_TYPE)
-    user_turns = F.filter(contents, lambda t: t["role"] == F.lit("user"))
-    user_texts = F.flatten(F.transform(user_turns, lambda t: F.transform(t["parts"], lambda p: p["text"])))
-    has_user_text = F.exists(
-        user_texts, lambda s: s.isNotNull() & (F.length(trim_unicode(s)) > 0)
-    )
-    system_text_json = F.get_json_object(req, "$.system_instruction")
-    system = F.from_json(system_text_json, _SYSTEM_TYPE)
+    # Text after the closing brace is ignored at the top, but not inside another object.
+    wrapped = F.try_parse_json(F.concat(F.lit('{"request":'), req, F.lit(',"end":0}')))
+    whole = F.size(F.try_variant_get(wrapped, "$", "map<string,variant>")) == 2
+    json = F.try_variant_get(wrapped, "$.request", "variant")
+    parsed = requests.select("request", F.when(whole & F.schema_of_variant(json).startswith("OBJECT"), json).alias("_json"))
+    contents = F.try_variant_get("_json", "$.contents", "array<variant>")
+    turns = F.filter(contents, lambda t: F.coalesce(_string_at(t, "$.role") == "user", F.lit(False)))
+    user_texts = F.flatten(F.transform(turns, _part_texts))
+    has_user_text = F.exists(user_texts, lambda s: F.length(trim_unicode(s)) > 0)
     reason = (
         F.when(req.isNull(), F.lit("null"))
-        .when(~F.coalesce(is_object, F.lit(False)), F.lit("not_json"))
-        .when(F.coalesce(n_contents, F.lit(0)) == 0, F.lit("no_contents"))
+        .when(F.col("_json").isNull(), F.lit("not_json"))
+        .when(F.coalesce(F.size(contents), F.lit(0)) <= 0, F.lit("no_contents"))
         .when(~F.coalesce(has_user_text, F.lit(False)), F.lit("no_user_text"))
     )
-    json_ok = req.isNotNull() & F.coalesce(is_object, F.lit(False))
-    user_text = F.when(json_ok, F.array_join(user_texts, "\n"))
+    system = F.try_variant_get("_json", "$.system_instruction", "variant")
     system_text = F.when(
-        json_ok & system_text_json.isNotNull(),
-        F.array_join(F.transform(system["parts"], lambda p: p["text"]), "\n"),
+        F.try_variant_get(system, "$.parts", "array<variant>").isNotNull(), F.array_join(_part_texts(system), "\n")
     )
-    out = requests.select(
-        "request", reason.alias("reason"), user_text.alias("user_text"), system_text.alias("system_text")
+    return parsed.select(
+        "request", reason.isNull().alias("valid"), reason.alias("reason"),
+        F.array_join(user_texts, "\n").alias("user_text"), system_text.alias("system_text"),
     )
-    return out.select("request", F.col("reason").isNull().alias("valid"), "reason", "user_text", "system_text")
 
 
 def request_dedup(checked: DataFrame) -> DataFrame:

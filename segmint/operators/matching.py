@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from segmint.functions.columns import empty_if_null, tag_set
-from segmint.operators.joins import checked_broadcast
 from segmint.operators.scoring import CUSTOMER_KEYS
 
 
@@ -40,7 +39,7 @@ def group_tag_index(groups: DataFrame) -> DataFrame:
 
 
 def _group_names(groups: DataFrame) -> DataFrame:
-    return checked_broadcast(_numbered_groups(groups).select("group_row", "group_uuid"))
+    return _numbered_groups(groups).select("group_row", "group_uuid")
 
 
 def catalog_hits(cust_tags: DataFrame, groups: DataFrame) -> DataFrame:
@@ -53,7 +52,7 @@ def catalog_hits(cust_tags: DataFrame, groups: DataFrame) -> DataFrame:
     partitioning (no shuffle when the snapshot was aggregated in the same
     plan) and moves one row per tag, not one per (customer, group) pair.
     """
-    tag_rows = checked_broadcast(
+    tag_rows = (
         group_tag_index(groups).groupBy("tag").agg(F.collect_list("group_row").alias("rows"))
     )
     cust_long = cust_tags.select(*CUSTOMER_KEYS, F.explode_outer(tag_set("tags")).alias("tag"))
@@ -94,7 +93,7 @@ def score_overlaps(cust_tags: DataFrame, groups: DataFrame) -> DataFrame:
     overlap. Shared tags are counted per customer and catalog row number
     (names are attached afterwards from the small catalog).
     """
-    index = checked_broadcast(group_tag_index(groups))
+    index = group_tag_index(groups)
     cust_long = cust_tags.select(*CUSTOMER_KEYS, F.explode(tag_set("tags")).alias("tag"))
     per_row = cust_long.join(index, "tag", "inner").groupBy(*CUSTOMER_KEYS, "group_row").agg(
         F.count(F.lit(1)).alias("overlap")
@@ -141,7 +140,7 @@ def assignment_audit(
         (assignments["exec_date"] == tags["t_date"]) & (assignments["cust_uuid"] == tags["t_cust"]),
         "left",
     )
-    g = checked_broadcast(
+    g = (
         groups.select(F.col("group_uuid").alias("g_uuid"), F.col("tags").alias("g_tags"))
     )
     joined = with_tags.join(
@@ -164,7 +163,8 @@ def tie_report(overlaps: DataFrame) -> DataFrame:
     level, then the top level per customer.
     """
     per_level = overlaps.groupBy(*CUSTOMER_KEYS, "overlap").agg(
-        F.count_distinct("group_uuid").alias("tied_groups"),
+        # A group without an id ties like any other.
+        (F.count_distinct("group_uuid") + F.max(F.col("group_uuid").isNull().cast("bigint"))).alias("tied_groups"),
         F.min("group_uuid").alias("chosen"),
     )
     top = per_level.groupBy(*CUSTOMER_KEYS).agg(

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from segmint.functions.columns import date_key_to_date, local_date, trim_unicode
-from segmint.operators.joins import checked_broadcast
 from segmint.sources.feed import FEED_COLUMNS, LANDED_COLUMNS, SCORE_COLUMNS
 
 
@@ -89,7 +88,7 @@ def _rows_of_keys(feed: DataFrame, keys: DataFrame) -> DataFrame:
     Only these rows can repeat one another, so whole-row comparisons run on
     them alone instead of shuffling the full feed.
     """
-    k = checked_broadcast(keys.select(F.col("feed_date").alias("k_date"), F.col("IDENTIFIER_ID").alias("k_id")))
+    k = keys.select(F.col("feed_date").alias("k_date"), F.col("IDENTIFIER_ID").alias("k_id"))
     cond = (feed["feed_date"] == k["k_date"]) & feed["IDENTIFIER_ID"].eqNullSafe(k["k_id"])
     return feed.join(k, cond, "left_semi")
 

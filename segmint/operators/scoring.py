@@ -19,7 +19,6 @@ from segmint.functions.columns import (
     negated_flag_score,
     presence_score,
 )
-from segmint.operators.joins import checked_broadcast
 
 
 @dataclass(frozen=True)
@@ -137,7 +136,7 @@ def apply_thresholds(long_scores: DataFrame, tag_rules: DataFrame) -> DataFrame:
     The threshold is inclusive; a tag with k passing rule rows yields k rows.
     The rule table is a small dimension: broadcast behind a row-count check.
     """
-    rules = checked_broadcast(usable_rules(tag_rules))
+    rules = usable_rules(tag_rules)
     return long_scores.join(rules, "tag_name", "inner").filter(
         F.col("value") >= F.col("threshold")
     ).select(*[c for c in long_scores.columns], "threshold")

@@ -13,6 +13,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,7 +43,11 @@ class CatalogStore:
         rows.write.mode("append").parquet(self.change_log_path)
 
     def change_log(self, schema: T.StructType = CHANGE_LOG_SCHEMA) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self.change_log_path)
+        """All logged changes; none if no upload was applied yet."""
+        try:
+            return self.spark.read.schema(schema).parquet(self.change_log_path)
+        except AnalysisException:
+            return self.spark.createDataFrame([], schema)
 
 
 def seed_catalog(spark: SparkSession, root: str, groups: DataFrame) -> CatalogStore:
@@ -84,6 +89,8 @@ def _refresh_one(spark: SparkSession, data_dir: str, mode: str, upload_time: dat
     upload = upload_rows(uploads, upload_time)
     name_row = uploads.filter(F.col("upload_time") == F.lit(upload_time)).select("upload_name").first()
     executor = access.uploader_of(log, GROUP_BUCKET, name_row["upload_name"]) if name_row else access.UNKNOWN_USER
+    if catalog.has_duplicate_keys(upload):
+        raise DuplicateUploadKeyError("the upload repeats a group_uuid; nothing was written")
     store = seed_catalog(spark, new_run_dir(spark, "catalog"), read_table(spark, data_dir, "group_catalog"))
     new_version = refresh(store, upload, executor, run_stamp(run_time), mode)
     return store, new_version, upload, executor
@@ -167,7 +174,7 @@ def replay_uploads(spark: SparkSession, store: CatalogStore, uploads: DataFrame,
         r["object_name"]: r["principal"]
         for r in access.attribute_uploads(log)
         .filter(F.col("bucket") == F.lit(GROUP_BUCKET))
-        .join(F.broadcast(uploads.select(F.col("upload_name").alias("object_name")).distinct()), "object_name")
+        .join(uploads.select(F.col("upload_name").alias("object_name")).distinct(), "object_name")
         .select("object_name", "principal").collect()
     }
     for key in executors:
@@ -250,5 +257,5 @@ def upload_assignment_impact(
     )
     moved = old.join(
         new, (old["exec_date"] == new["n_date"]) & old["cust_uuid"].eqNullSafe(new["n_cust"]), "inner"
-    ).filter(F.col("old_group") != F.col("new_group"))
+    ).filter(~F.col("old_group").eqNullSafe(F.col("new_group")))
     return moved.groupBy("exec_date", "old_group", "new_group").agg(F.count(F.lit(1)).alias("customers"))

@@ -67,21 +67,28 @@ def generate_copy(
     model_factory: ModelFactory,
     group_ids: list[str] | None = None,
     config: GenerationConfig = GenerationConfig(),
+    model_tasks: int = 8,
 ) -> DataFrame:
     """Fresh marketing copy for every catalog row, or only for ``group_ids``.
 
     An empty or missing list means all groups; ids matching no row are
-    ignored. The model is called once per selected catalog row, and the new
-    catalog is written as a version before it is returned.
+    ignored. The model is called once per selected catalog row, in
+    ``model_tasks`` tasks at most; a row whose call fails keeps its stored copy,
+    and the error stays in the run's ``answers`` table. The new catalog is
+    written as a version before it is returned.
     """
     groups = read_table(spark, data_dir, "group_catalog").select(*CATALOG_COLUMNS)
     selected = F.lit(True) if not group_ids else F.coalesce(F.col("group_uuid").isin(list(group_ids)), F.lit(False))
     staged = groups.withColumn("prompt_text", generation.prompt_text()).withColumn("selected", selected)
     generated = generation.generate_text(
-        staged, "prompt_text", "marketing_copy", model_factory, config, when_col="selected"
+        staged.repartition(model_tasks), "prompt_text", "answer", model_factory, config, when_col="selected"
     )
-    table = VersionedTable(spark, f"{new_run_dir(spark, 'generate_copy')}/catalog", CATALOG_SCHEMA)
-    table.write(generated.select(*CATALOG_COLUMNS))
+    root = new_run_dir(spark, "generate_copy")
+    generated.write.parquet(f"{root}/answers")
+    answers = spark.read.schema(generated.schema).parquet(f"{root}/answers")
+    fresh = F.when(F.col("selected") & F.col("error").isNull(), F.col("answer")).otherwise(F.col("marketing_copy"))
+    table = VersionedTable(spark, f"{root}/catalog", CATALOG_SCHEMA)
+    table.write(answers.withColumn("marketing_copy", fresh).select(*CATALOG_COLUMNS))
     return table.read()
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmint.operators import analytics, matching, scoring
-from segmint.operators.joins import checked_broadcast
 from segmint.plans.defaults import REPORT_DATE
 from segmint.plans.tagging import _feed, _groups, assignments_for, tags_for
 from segmint.sources.tables import read_table
@@ -92,7 +91,7 @@ def threshold_what_if(spark: SparkSession, data_dir: str, step: int = 100) -> Da
     usable = both.filter((F.col("enabled") == F.lit(True)) & F.col("threshold").isNotNull()).select(
         "tag_name", "threshold", "rule_set"
     )
-    passing = scores.join(checked_broadcast(usable), "tag_name").filter(F.col("value") >= F.col("threshold"))
+    passing = scores.join(usable, "tag_name").filter(F.col("value") >= F.col("threshold"))
     held = passing.select("exec_date", "cust_uuid", "tag_name", "rule_set").distinct()
     return held.groupBy("exec_date", "tag_name").agg(
         F.sum(F.when(F.col("rule_set") == "current", 1).otherwise(0)).cast("bigint").alias("current"),

@@ -7,6 +7,7 @@ and ``group_catalog`` tables.
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from segmint.functions.columns import run_stamp
 from segmint.operators import matching, scoring
 from segmint.plans.defaults import REPORT_DATE, RUN_TIME
-from segmint.sources.store import new_run_dir, read_snapshot
+from segmint.sources.store import append_log, new_run_dir, read_snapshot
 from segmint.sources.tables import read_feed, read_table
 from pyspark.sql import types as T
 
@@ -117,15 +118,22 @@ def best_group_assignments(
 
 
 def assignment_audit(
-    spark: SparkSession, data_dir: str, exec_date: str = REPORT_DATE, run_time: datetime = RUN_TIME
+    spark: SparkSession, data_dir: str, exec_date: str = REPORT_DATE, run_time: datetime = RUN_TIME,
+    log_dir: str | None = None,
 ) -> DataFrame:
-    """Assignment log rows of one date: customer tags, group tags and the run stamp."""
+    """Append one date's assignments, with customer tags, group tags and run stamp, to the log in ``log_dir``.
+
+    Returns the rows of this run; a rerun appends again.
+    """
     groups = _groups(spark, data_dir)
     cust = tags_for(spark, data_dir, exec_date)
     if groups.isEmpty():
         cust = cust.limit(0)
     best = matching.best_group(cust, groups)
-    return matching.assignment_audit(best, cust, groups, run_stamp(run_time))
+    audit = matching.assignment_audit(best, cust, groups, run_stamp(run_time))
+    path = f"{log_dir or new_run_dir(spark, 'assignment_log')}/run_id={uuid.uuid4().hex}"
+    append_log(audit, path)
+    return spark.read.schema(audit.schema).parquet(path)
 
 
 def tie_report(spark: SparkSession, data_dir: str, exec_date: str = REPORT_DATE) -> DataFrame:

@@ -8,9 +8,11 @@ directory; logs only ever append.
 
 from __future__ import annotations
 
+import re
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _FALLBACK_SUBDIR = "segmint-work"
@@ -19,17 +21,17 @@ _FALLBACK_SUBDIR = "segmint-work"
 def work_root(spark: SparkSession) -> str:
     """The shared folder jobs write to: the session's ``spark.checkpoint.dir``.
 
-    When the session names none, the checkpoint directory already set on the
-    context is used; failing that, a folder under the SQL warehouse is
-    registered as the checkpoint directory, so lineage cuts land there too.
+    When the session names none, the checkpoint directory set on the context is
+    used. A local session without either gets a folder under its SQL warehouse;
+    on a cluster, where executors don't share local folders, that is an error.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        spark.sparkContext.setCheckpointDir(f"{warehouse.rstrip('/')}/{_FALLBACK_SUBDIR}")
-        root = spark.sparkContext.getCheckpointDir()
+        if not re.match(r"local(\[|$)", context.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{_FALLBACK_SUBDIR}")
+        root = context.getCheckpointDir()
     return root.rstrip("/")
 
 
@@ -38,11 +40,6 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/{job}/{uuid.uuid4().hex}"
 
 
-def replace_table(df: DataFrame, path: str) -> None:
-    """Create or fully replace a table at ``path``."""
-    df.write.mode("overwrite").parquet(path)
-
-
 def write_version(df: DataFrame, table_dir: str, version: str | int) -> str:
     """Write ``df`` as a new version of a table and return its path.
 
@@ -54,34 +51,26 @@ def write_version(df: DataFrame, table_dir: str, version: str | int) -> str:
     return path
 
 
-def write_snapshot(df: DataFrame, path: str, exec_date: str, date_col: str = "exec_date") -> None:
-    """Replace one date's result and leave every other date alone.
-
-    The date directory is overwritten even when ``df`` is empty, which a
-    dynamic partition overwrite would not do.
-    """
-    out = df.drop(date_col) if date_col in df.columns else df
-    out.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{date_col}={exec_date}")
-
-
 def replace_dates(df: DataFrame, path: str, dates: list[str], date_col: str = "exec_date") -> None:
     """Replace the directories of ``dates`` under ``path`` with the rows of ``df``.
 
-    Each date's directory is first reset to an empty result (a write with no
-    data), then one partitioned write lands all rows; a date without rows is
-    left empty rather than keeping stale rows of an earlier run.
+    One partitioned write lands all rows; afterwards the dates that got none are
+    emptied, so that no stale rows of an earlier run stay. If the rows can't be
+    computed, the earlier result is kept.
     """
-    spark = df.sparkSession
-    schema = T.StructType([f for f in df.schema.fields if f.name != date_col])
-    empty = spark.createDataFrame([], schema)
-    for d in dates:
-        empty.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{date_col}={d}")
+    seen = Observation()
+    counted = df.observe(seen, *[F.count(F.when(F.col(date_col) == F.lit(d), 1)).alias(f"date_{d}") for d in dates])
     (
-        df.write.mode("overwrite")
+        counted.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(date_col)
         .parquet(path)
     )
+    schema = T.StructType([f for f in df.schema.fields if f.name != date_col])
+    empty = df.sparkSession.createDataFrame([], schema)
+    for d in dates:
+        if not seen.get[f"date_{d}"]:
+            empty.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{date_col}={d}")
 
 
 def read_snapshot(
@@ -92,8 +81,6 @@ def read_snapshot(
 
     With ``exec_date`` only that date's directory is read (partition pruning).
     """
-    from pyspark.sql import functions as F
-
     full = T.StructType(list(schema.fields) + [T.StructField(date_col, T.StringType(), True)])
     df = spark.read.schema(full).option("basePath", path).parquet(path)
     if exec_date is not None:
@@ -134,8 +121,6 @@ class VersionedTable:
         empty version still counts.
         """
         from pyspark.errors import AnalysisException
-        from pyspark.sql import functions as F
-
         schema = T.StructType([T.StructField("version", T.LongType(), True)])
         try:
             row = self.spark.read.schema(schema).parquet(f"{self.path}/_versions").agg(
@@ -147,8 +132,6 @@ class VersionedTable:
 
     def read(self) -> DataFrame:
         """The newest version, or an empty frame when nothing was written yet."""
-        from pyspark.sql import functions as F
-
         v = self.current_version()
         if v is None:
             return self.spark.createDataFrame([], self.schema)

@@ -1,8 +1,8 @@
 """The storage access log as a stream, in the order entries are received.
 
-Copies of an entry are equal rows, receive time included, so de-duplicating
-on ``(insertId, receiveTimestamp)`` under a watermark on the receive time is
-exact and lets Spark drop old keys from the checkpointed state. Keyed
+Copies of an entry share its ``insertId``. The ids seen so far are kept in
+checkpointed state without a watermark: a copy is dropped and a new entry kept
+however late either lands. Keyed
 results are kept in a versioned table: each micro-batch's updated rows
 replace the stored rows of their keys (a replayed batch writes the same
 rows again).
@@ -20,9 +20,6 @@ from segmint.operators import access
 from segmint.operators.ledger import upsert
 from segmint.sources.store import VersionedTable
 
-# How long after the last received entry a copy may still arrive.
-COPY_DELAY = "1 hour"
-
 
 def log_schema() -> T.StructType:
     return T.StructType(
@@ -115,7 +112,7 @@ def received_stream(spark: SparkSession, landing_dir: str, files_per_batch: int
 
 
 def _unique_entries(stream: DataFrame) -> DataFrame:
-    return stream.withWatermark("receiveTimestamp", COPY_DELAY).dropDuplicates(["insertId", "receiveTimestamp"])
+    return stream.dropDuplicates(["insertId"])
 
 
 def run_dedup_stream(spark: SparkSession, landing_dir: str, store: AccessStreamStore, files_per_batch: int = 1) -> None:
@@ -139,9 +136,10 @@ def deduplicated(store: AccessStreamStore) -> DataFrame:
 
 def _upsert_batch(table: VersionedTable, keys: list[str]):
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        table.write(upsert(table.read(), batch.select(*table.schema.names), keys))
+        batch = batch.persist()
+        if not batch.isEmpty():
+            table.write(upsert(table.read(), batch.select(*table.schema.names), keys))
+        batch.unpersist()
 
     return on_batch
 
@@ -183,16 +181,10 @@ def run_hourly_stream(
     """Count entries per event-time hour and method, closing each hour ``close_after_hours`` after its end.
 
     An entry counts only when it was received at most ``close_after_hours``
-    after its hour ended; that rule is applied to every row exactly. The
-    event-time watermark trails by one hour more than the rule, so it never
-    drops a row the rule keeps, and only serves to evict closed hours (and
-    old copies) from the state.
+    after its hour ended; that rule is applied to every row, in whatever order
+    the files land.
     """
-    entries = (
-        received_stream(spark, landing_dir, files_per_batch)
-        .withWatermark("timestamp", f"{close_after_hours + 1} hours")
-        .dropDuplicates(["insertId", "timestamp"])
-    )
+    entries = _unique_entries(received_stream(spark, landing_dir, files_per_batch))
     hours = entries.select(
         F.window("timestamp", "1 hour").alias("w"), F.col("protoPayload.methodName").alias("method"),
         "receiveTimestamp",

@@ -90,3 +90,28 @@ def test_select_groups_by_list_or_table(spark):
     assert {r["group_uuid"] for r in generation.select_groups(g, ["g2", "zz"]).collect()} == {"g2"}
     ids = spark.createDataFrame([("g3",), ("g3",)], "group_uuid string")
     assert {r["group_uuid"] for r in generation.select_groups(g, ids).collect()} == {"g3"}
+
+
+def test_each_content_element_is_judged_on_its_own(spark):
+    # Made-up requests in odd shapes.
+    cases = [
+        ('{"contents": [{"role": "model"}, {"role": "user", "parts": "x"}, "y", {"role": "user", "parts": [{"text": "hi"}]}]}', None),
+        ('{"contents": [{"role": "user", "parts": [{"text": 5}, {"text": {"a": 1}}]}]}', "no_user_text"),
+        ("{'contents': [{'role': 'user', 'parts': [{'text': 'hi'}]}]}", "not_json"),
+        ('{"contents": [{"role": "user", "parts": [{"text": "hi"}]}]} and more', "not_json"),
+        ('{"contents": "[{\\"role\\": \\"user\\"}]"}', "no_contents"),
+        ("[1]", "not_json"), ("{}", "no_contents"), (None, "null"),
+    ]
+    rows = generation.request_check(spark.createDataFrame([(i, c[0]) for i, c in enumerate(cases)], "n int, request string")).collect()
+    assert {r["request"]: r["reason"] for r in rows} == dict(cases)
+
+
+def test_a_failing_model_keeps_the_stored_copy(spark, sf0001):
+    def factory(config):
+        def fail(prompt):
+            raise RuntimeError("no answer")
+        return fail
+
+    stored = {r["group_uuid"]: r["marketing_copy"] for r in spark.read.parquet(f"{sf0001}/group_catalog.parquet").collect()}
+    new = {r["group_uuid"]: r["marketing_copy"] for r in copywriting.generate_copy(spark, sf0001, factory).collect()}
+    assert new == stored and any(stored.values())
