@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -19,10 +19,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
-# The model is learned from this many labelled texts at most, chosen by a hash of their content...
+# The model is learned from about this many labelled texts, chosen by a hash of id and content...
 SAMPLE_TEXTS = 8_000
 # ...and keeps this many words, and n-grams of each length, at most.
 MOST_ENTRIES = 50_000
+# A worker forgets the words it has met beyond this many.
+MOST_KNOWN = 200_000
 LONGEST_GRAM = 5
 
 _LETTERS = re.compile(r"[^\W\d_]+")
@@ -34,18 +36,29 @@ class Model:
 
     languages: list[str]
     tables: dict[int, dict[str, np.ndarray]]
-    seen: dict[str, np.ndarray] = field(default_factory=dict, repr=False)
-
-    def word_score(self, word: str) -> np.ndarray:
-        """The log frequency of a word in each language, by the longest evidence there is."""
-        known = self.tables[0].get(word)
-        if known is not None:
-            return known
-        if word not in self.seen:
-            if len(self.seen) > 200_000:
-                self.seen.clear()
-            self.seen[word] = self._by_grams(word)
-        return self.seen[word]
+    # Words met so far, as rows of their scores.
+    rows: dict[str, int] = field(default_factory=dict, repr=False)
+    scores: np.ndarray | None = field(default=None, repr=False)
+
+    def _word_scores(self, words: Iterable[str]) -> np.ndarray:
+        """The log frequencies of words in each language, by the longest evidence there is."""
+        if self.scores is None or len(self.rows) > MOST_KNOWN:
+            self.rows.clear()
+            self.scores = np.zeros((0, len(self.languages)))
+        numbers, new = [], []
+        for word in words:
+            number = self.rows.get(word)
+            if number is None:
+                number = self.rows[word] = len(self.rows)
+                known = self.tables[0].get(word)
+                new.append(self._by_grams(word) if known is None else known)
+            numbers.append(number)
+        if new:
+            first = len(self.rows) - len(new)
+            if len(self.rows) > len(self.scores):
+                self.scores = np.concatenate([self.scores, np.zeros((len(self.rows) + 4096, len(self.languages)))])
+            self.scores[first : first + len(new)] = new
+        return self.scores[numbers]
 
     def _by_grams(self, word: str) -> np.ndarray:
         marked = f" {word[:40]} "
@@ -66,7 +79,7 @@ class Model:
         if not words or not self.languages:
             return UNKNOWN, 0.0
         times = np.fromiter(words.values(), np.float64, len(words))
-        means = times @ np.stack([self.word_score(w) for w in words]) / times.sum()
+        means = times @ self._word_scores(words) / times.sum()
         shares = np.exp(means - means.max())
         best = int(means.argmax())
         return self.languages[best], float(shares[best] / shares.sum())
@@ -75,12 +88,14 @@ class Model:
 def learn(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> Model:
     """Fit a model to ``text`` and ``lang``; rows that lack either are left out.
 
-    At most ``sample_texts`` rows are used, chosen by a hash of their text.
+    Each row is used if a hash of ``doc_id`` and text falls under the share
+    that gives ``sample_texts`` of all rows, so copies of one text are no more
+    likely to be used together than others.
     """
-    sample = (
-        labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang")
-        .orderBy(F.xxhash64("text"), "text", "lang").limit(sample_texts)
-    )
+    usable = labelled.where("text IS NOT NULL AND lang IS NOT NULL")
+    share = sample_texts / max(usable.count(), 1)
+    drawn = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 40))
+    sample = usable.where(drawn < F.lit(int(min(share, 1.0) * (1 << 40)))).select("text", "lang")
     words = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}]+"), F.lit(0)))
     counts = sample.select("lang", words.alias("word")).groupBy("lang", "word").count().collect()
     languages = sorted({row["lang"] for row in counts})
