@@ -1,37 +1,58 @@
 """Token ids of whole texts, through the ``tokenizers`` library.
 
 Both supported kinds of vocabulary split a text into words before merging, and
-never across the border between a visible character and the white space after
-it. Each distinct word is therefore encoded once per worker and looked up
-afterwards, which gives the ids of the whole text at a fraction of the work.
+always between a visible character and the white space after it, and between a
+letter or digit and a punctuation mark after it. Texts are cut at such places, each
+distinct part is encoded once per worker and looked up afterwards, which gives
+the ids of the whole text at a fraction of the work.
 """
 
 from __future__ import annotations
 
-import re
+import os
 from collections.abc import Iterator
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_WORDS = re.compile(r"[ \t\n\r]*[^ \t\n\r]+|[ \t\n\r]+")
-# White space that may join a following blank in one word: such texts are encoded in one go.
-_OTHER_SPACE = re.compile(r"[^\S \t\n\r]")
+# Marks the cuts; a text that holds it is encoded in one go.
+_CUT = "\x00"
+_SPACE = r"\s\p{Z}\x0B\x1C-\x1F\x{85}"
+# ASCII punctuation but for the apostrophe, after a digit or a Latin letter.
+_MARK_AFTER_LETTER = r"([0-9A-Za-zÀ-ÖØ-öø-ɏ])([!-&(-/:-@\[-`{-~])"
 
 # A worker forgets its words when it holds this many words or token ids.
 MAX_WORDS = 400_000
 MAX_IDS = 8_000_000
-# Texts are encoded in slices of about this many characters, however long the batch.
-SLICE_CHARS = 4_000_000
+# Texts are encoded in slices of about this many bytes, however long the batch.
+SLICE_BYTES = 6_000_000
+
+
+def split_words(texts: pa.Array) -> pa.Array:
+    """The parts of each text (none may be null) that can be encoded on their own, in order."""
+    if pc.any(pc.match_substring_regex(texts, f"[{_SPACE}] ")).as_py():
+        cut = pc.replace_substring_regex(texts, f"([^{_SPACE}]) ", rf"\1{_CUT} ")
+    else:
+        cut = pc.replace_substring(texts, " ", f"{_CUT} ")
+    words = pc.split_pattern(pc.replace_substring_regex(cut, _MARK_AFTER_LETTER, rf"\1{_CUT}\2"), _CUT)
+    holds_cut = pc.match_substring(texts, _CUT)
+    if pc.any(holds_cut).as_py():
+        whole = pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1, dtype=np.int32)), texts)
+        words = pc.if_else(holds_cut, whole, words)
+    return words
 
 
 class WordEncoder:
     """Encodes texts word by word with one tokenizer; ``end_id`` closes each text."""
 
     def __init__(self, path: str, end_id: int):
+        # Each task has one core; the library would start a thread for every core of the machine.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
@@ -51,33 +72,31 @@ class WordEncoder:
         new = self._words.new
         if not new:
             return
-        encoded = [e.ids for e in self._tokenizer.encode_batch(new, add_special_tokens=False)]
+        encoded = [e.ids for e in self._tokenizer.encode_batch_fast(new, add_special_tokens=False)]
         new.clear()
         lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        flat = np.fromiter((i for ids in encoded for i in ids), np.uint32, int(lengths.sum()))
+        flat = np.fromiter(chain.from_iterable(encoded), np.uint32, int(lengths.sum()))
         self._starts = np.concatenate([self._starts, len(self._ids) + np.cumsum(lengths) - lengths])
         self._lengths = np.concatenate([self._lengths, lengths])
         self._ids = np.concatenate([self._ids, flat])
 
-    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts`` in order, and how many belong to each (the end id included)."""
+        if not len(texts):
+            return self._ids[:0], self._lengths[:0]
         if len(self._words) > MAX_WORDS or len(self._ids) > MAX_IDS:
             self._reset()
-        words: list[str | None] = []
-        counts = []
-        for text in texts:
-            before = len(words)
-            if text:
-                words += [text] if _OTHER_SPACE.search(text) else _WORDS.findall(text)
-            words.append(None)
-            counts.append(len(words) - before)
-        numbers = np.fromiter(map(self._words.__getitem__, words), np.int64, len(words))
+        words = split_words(pc.fill_null(texts, ""))
+        counts = pc.list_value_length(words).to_numpy()
+        distinct = words.flatten().dictionary_encode()
+        known = np.fromiter(map(self._words.__getitem__, distinct.dictionary.to_pylist()), np.int64, len(distinct.dictionary))
         self._learn()
+        # Word 0, the end id, closes each text.
+        numbers = np.insert(known[distinct.indices.to_numpy()], np.cumsum(counts), 0)
         lengths = self._lengths[numbers]
         ends = np.cumsum(lengths)
-        ids = self._ids[np.repeat(self._starts[numbers] - (ends - lengths), lengths) + np.arange(ends[-1] if len(ends) else 0)]
-        closing = ends[np.cumsum(counts) - 1] if counts else ends[:0]
-        return ids, np.diff(closing, prepend=0)
+        ids = self._ids[np.repeat(self._starts[numbers] - (ends - lengths), lengths) + np.arange(ends[-1])]
+        return ids, np.diff(ends[np.cumsum(counts + 1) - 1], prepend=0)
 
 
 class _Numbered(dict):
@@ -95,12 +114,10 @@ class _Numbered(dict):
 _encoder = cache(WordEncoder)
 
 
-def text_slices(batch: pa.RecordBatch, column: str = "text", chars: int = SLICE_CHARS) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of rows holding about ``chars`` characters of ``column`` each."""
-    import pyarrow.compute as pc
-
+def text_slices(batch: pa.RecordBatch, column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of rows holding about ``size`` bytes of ``column`` each."""
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-    slot = np.cumsum(sizes, dtype=np.int64) // chars
+    slot = np.cumsum(sizes, dtype=np.int64) // size
     cuts = [0, *(np.flatnonzero(np.diff(slot)) + 1).tolist(), batch.num_rows]
     for start, stop in zip(cuts, cuts[1:]):
         if stop > start:
@@ -115,7 +132,7 @@ def encode_batches(
     for batch in batches:
         names = batch.schema.names
         for part in text_slices(batch, names[-1]):
-            ids, lengths = encoder.encode(part.column(names[-1]).to_pylist())
+            ids, lengths = encoder.encode(part.column(names[-1]))
             offsets = np.concatenate([[0], np.cumsum(lengths)]) * 4
             column = pa.Array.from_buffers(
                 pa.binary(), part.num_rows,
