@@ -10,9 +10,9 @@ the ids of the whole text at a fraction of the work.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 from functools import cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -72,13 +72,16 @@ class WordEncoder:
         new = self._words.new
         if not new:
             return
-        encoded = [e.ids for e in self._tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+        flat, counts = array("I"), []
+        for encoding in self._tokenizer.encode_batch_fast(new, add_special_tokens=False):
+            ids = encoding.ids
+            flat.fromlist(ids)
+            counts.append(len(ids))
         new.clear()
-        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        flat = np.fromiter(chain.from_iterable(encoded), np.uint32, int(lengths.sum()))
+        lengths = np.array(counts, dtype=np.int64)
         self._starts = np.concatenate([self._starts, len(self._ids) + np.cumsum(lengths) - lengths])
         self._lengths = np.concatenate([self._lengths, lengths])
-        self._ids = np.concatenate([self._ids, flat])
+        self._ids = np.concatenate([self._ids, np.array(flat, dtype=np.uint32)])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts`` in order, and how many belong to each (the end id included)."""
