@@ -67,26 +67,29 @@ def creates(log: DataFrame) -> DataFrame:
     return flat_columns(log).filter(is_create())
 
 
-def attribute_objects(create_rows: DataFrame) -> DataFrame:
-    """Per (bucket, object): the earliest creator with a principal, and distinct creates.
+def attribute_objects(create_rows: DataFrame, pick: str = "first") -> DataFrame:
+    """Per (bucket, object): the first or last creator with a principal, and distinct creates.
 
-    Earliest is by timestamp, then principal ascending; with no usable
-    principal the creator is ``'Unknown user'``.
+    Creates go by timestamp, and those of one moment by principal ascending;
+    with no usable principal the creator is ``'Unknown user'``.
     """
-    first = F.min(F.when(_valid_principal(), F.struct("timestamp", "principal")))
+    if pick not in ("first", "last"):
+        raise ValueError(f"unknown pick {pick!r}")
+    age = F.unix_micros("timestamp") if pick == "first" else -F.unix_micros("timestamp")
     agg = create_rows.groupBy("bucket", "object_name").agg(
-        first.alias("first"), F.count_distinct("insertId").alias("creates")
+        F.min(F.when(_valid_principal(), F.struct(age.alias("age"), "principal"))).alias("picked"),
+        F.count_distinct("insertId").alias("creates"),
     )
     return agg.select(
         "bucket", "object_name",
-        F.coalesce(F.col("first.principal"), F.lit(UNKNOWN_USER)).alias("principal"),
+        F.coalesce(F.col("picked.principal"), F.lit(UNKNOWN_USER)).alias("principal"),
         F.col("creates").cast("bigint").alias("creates"),
     )
 
 
-def attribute_uploads(log: DataFrame) -> DataFrame:
-    """Who created each stored object, from the access log."""
-    return attribute_objects(creates(log))
+def attribute_uploads(log: DataFrame, pick: str = "first") -> DataFrame:
+    """Who created each stored object first (or last), from the access log."""
+    return attribute_objects(creates(log), pick)
 
 
 def uploader_of(log: DataFrame, bucket: str, name: str) -> str:

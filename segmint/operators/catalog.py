@@ -46,8 +46,10 @@ def _as_text(c: str, side: str) -> Column:
     return render_tags(col) if c == "tags" else col
 
 
-def _changed(c: str) -> Column:
+def _changed(c: str, null_safe: bool = False) -> Column:
     old, new = _as_text(c, "old"), _as_text(c, "new")
+    if null_safe:
+        return ~old.eqNullSafe(new)
     return old.isNotNull() & new.isNotNull() & (old != new)
 
 
@@ -57,11 +59,14 @@ def _join_upload(catalog: DataFrame, upload: DataFrame, how: str) -> DataFrame:
     return old.join(new, old[f"old_{KEY}"] == new[f"new_{KEY}"], how)
 
 
-def diff_cells(catalog: DataFrame, upload: DataFrame, executor: Column | str, stamp: Column | str) -> DataFrame:
+def diff_cells(
+    catalog: DataFrame, upload: DataFrame, executor: Column | str, stamp: Column | str, null_safe: bool = False
+) -> DataFrame:
     """One row per cell an upload changes, with both values as text.
 
     ``upload`` holds parsed rows. All five columns are compared in one pass
     over a single join (the cells are stacked, not unioned query by query).
+    With ``null_safe``, a change to or from NULL counts too.
     """
     joined = _join_upload(catalog, upload, "inner")
     cells = F.array(
@@ -70,7 +75,7 @@ def diff_cells(catalog: DataFrame, upload: DataFrame, executor: Column | str, st
                 F.lit(c).alias("column_name"),
                 _as_text(c, "old").alias("previous_value"),
                 _as_text(c, "new").alias("new_value"),
-                _changed(c).alias("changed"),
+                _changed(c, null_safe).alias("changed"),
             )
             for c in VALUE_COLUMNS
         ]
@@ -84,12 +89,14 @@ def diff_cells(catalog: DataFrame, upload: DataFrame, executor: Column | str, st
     )
 
 
-def merge_changes(catalog: DataFrame, upload: DataFrame, mode: str = "all_changed") -> DataFrame:
+def merge_changes(
+    catalog: DataFrame, upload: DataFrame, mode: str = "all_changed", null_safe: bool = False
+) -> DataFrame:
     """The catalog after applying an upload (update-only), one row per catalog row.
 
     ``all_changed`` applies every changed cell. ``first_changed`` applies only
     the first changed column per group, in column order, as a parity mode.
-    The upload must not repeat a key (see :func:`duplicate_keys`).
+    With ``null_safe``, changes to and from NULL are applied too. The upload must not repeat a key (see :func:`duplicate_keys`).
     """
     if mode not in ("all_changed", "first_changed"):
         raise ValueError(f"unknown merge mode {mode!r}")
@@ -98,7 +105,7 @@ def merge_changes(catalog: DataFrame, upload: DataFrame, mode: str = "all_change
     out = [F.col(f"old_{KEY}").alias(KEY)]
     earlier_changed = F.lit(False)
     for c in VALUE_COLUMNS:
-        changed = matched & F.coalesce(_changed(c), F.lit(False))
+        changed = matched & F.coalesce(_changed(c, null_safe), F.lit(False))
         apply = changed if mode == "all_changed" else (changed & ~earlier_changed)
         new_value = empty_if_null(f"new_{c}") if c == "tags" else F.col(f"new_{c}")
         out.append(F.when(apply, new_value).otherwise(F.col(f"old_{c}")).alias(c))

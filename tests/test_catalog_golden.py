@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from segmint.operators import catalog, ledger
+from segmint.operators import access, catalog, ledger
 from segmint.operators.catalog import CATALOG_SCHEMA, DuplicateUploadKeyError
 from segmint.plans import catalog_jobs
 
@@ -50,6 +50,27 @@ def test_change_log_lists_every_difference(spark):
     assert (summary["changed_cells"], summary["changed_groups"]) == (4, 3)
 
 
+def test_null_safe_changes_count_to_and_from_null(spark):
+    stored, upload = _frames(spark)
+    log = catalog.diff_cells(stored, upload, "someone@corp.example", "202401020030", null_safe=True)
+    g2 = sorted((r["column_name"], r["previous_value"], r["new_value"]) for r in log.filter("group_uuid = 'g2'").collect())
+    assert g2 == [("description", None, "d"), ("marketing_copy", "m1", None)]
+    merged = _by_key(catalog.merge_changes(stored, upload, null_safe=True))
+    assert (merged["g2"]["description"], merged["g2"]["marketing_copy"]) == ("d", None)
+    assert merged["g5"]["marketing_copy"] == "m"
+
+
+def test_first_or_last_creator_of_an_object(spark):
+    rows = [("i1", 1, "b@corp.example"), ("i2", 1, "a@corp.example"), ("i3", 5, "d@corp.example"),
+            ("i4", 5, "c@corp.example"), ("i5", 9, ""), ("i5", 9, "")]
+    log = spark.createDataFrame([("bucket", "object", *r) for r in rows],
+                                "bucket string, object_name string, insertId string, seconds long, principal string")
+    log = log.withColumn("timestamp", F.timestamp_seconds("seconds"))
+    for pick, who in (("first", "a@corp.example"), ("last", "c@corp.example")):
+        row = access.attribute_objects(log, pick).first()
+        assert (row["principal"], row["creates"]) == (who, 5)
+
+
 def test_all_changed_and_first_changed_merges(spark):
     stored, upload = _frames(spark)
     full = _by_key(catalog.merge_changes(stored, upload, "all_changed"))
