@@ -14,14 +14,16 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from segmint.llm.groups import whole_groups
 
-# Most vectors of a bucket that are compared in one piece; larger buckets are cut.
+# About how many stored vectors, and how many queries, of a bucket are compared in one piece; larger buckets are cut.
 BLOCK = 4_000
+# Queries whose cosines are held at once.
+ASKED_AT_ONCE = 500
 
 
 @dataclass(frozen=True)
@@ -47,22 +49,25 @@ def nearest_neighbours(queries: DataFrame, vectors: DataFrame, k: int = 5, hashi
     """
     indexed = _hashed(vectors, hashing, 1)
     probing = _hashed(queries, hashing, hashing.probes)
-    sizes = indexed.groupBy("slot", "bucket").agg(F.ceil(F.count("*") / BLOCK).cast("long").alias("blocks"))
+    # Both sides of a bucket are cut, and each block of queries meets each block of stored vectors.
+    sizes = _blocks(indexed, "blocks").join(_blocks(probing, "asked_blocks"), ["slot", "bucket"])
     stored_rows = indexed.join(sizes, ["slot", "bucket"]).select(
-        "slot", "bucket", F.pmod(F.xxhash64("id"), F.col("blocks")).alias("block"), F.lit(0).alias("asks"), "id", "vector"
+        "slot", "bucket", _own_block("blocks").alias("block"), _each_block("asked_blocks").alias("asked_block"),
+        F.lit(0).alias("asks"), "id", "vector",
     )
     asked_rows = probing.join(sizes, ["slot", "bucket"]).select(
-        "slot", "bucket", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"),
+        "slot", "bucket", _each_block("blocks").alias("block"), _own_block("asked_blocks").alias("asked_block"),
         F.lit(1).alias("asks"), "id", "vector",
     )
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, starts in whole_groups(batches, 3):
+        for table, starts in whole_groups(batches, 4):
             yield _nearest_in_groups(table, starts, k)
 
     found = (
         stored_rows.unionByName(asked_rows)
-        .repartition("slot", "bucket", "block").sortWithinPartitions("slot", "bucket", "block", "asks", "id")
+        .repartition("slot", "bucket", "block", "asked_block")
+        .sortWithinPartitions("slot", "bucket", "block", "asked_block", "asks", "id")
         .mapInArrow(search, "query_id long, vec_id long, score double")
         .distinct()
     )
@@ -73,6 +78,19 @@ def nearest_neighbours(queries: DataFrame, vectors: DataFrame, k: int = 5, hashi
     )
 
 
+def _blocks(hashed: DataFrame, name: str) -> DataFrame:
+    """Into how many blocks the rows of each bucket are cut."""
+    return hashed.groupBy("slot", "bucket").agg(F.ceil(F.count("*") / BLOCK).cast("long").alias(name))
+
+
+def _own_block(blocks: str) -> Column:
+    return F.pmod(F.xxhash64("id"), F.col(blocks))
+
+
+def _each_block(blocks: str) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("long"), F.col(blocks) - 1))
+
+
 def _hashed(vectors: DataFrame, hashing: Hashing, probes: int) -> DataFrame:
     """Each usable vector once for each table and probed bucket; ``vector`` holds its doubles."""
 
@@ -135,16 +153,18 @@ def _nearest_in_groups(table: pa.Table, starts: np.ndarray, k: int) -> pa.Record
             continue
         rows = np.stack([np.frombuffer(v.as_buffer(), "<f8") for v in vectors[start:stop]])
         lengths = np.sqrt(np.einsum("ij,ij->i", rows, rows))
-        known, asked = slice(0, first - start), slice(first - start, None)
-        cosines = np.round((rows[asked] @ rows[known].T) / lengths[asked, None] / lengths[known], 12)
-        cosines[ids[first:stop, None] == ids[start:first]] = -np.inf
-        # Rows are sorted by id, so a stable sort settles ties.
-        best = np.argsort(-cosines, axis=1, kind="stable")[:, :k]
-        q, c = np.repeat(np.arange(stop - first), best.shape[1]), best.ravel()
-        real = np.isfinite(cosines[q, c])
-        q, c = q[real] + first - start, c[real]
-        exact = np.einsum("ij,ij->i", rows[q], rows[c]) / (lengths[q] * lengths[c])
-        pairs.append((ids[start + q], ids[start + c], exact))
+        known = slice(0, first - start)
+        for low in range(first - start, stop - start, ASKED_AT_ONCE):
+            asked = slice(low, min(low + ASKED_AT_ONCE, stop - start))
+            cosines = np.round((rows[asked] @ rows[known].T) / lengths[asked, None] / lengths[known], 12)
+            cosines[ids[start:stop][asked, None] == ids[start:first]] = -np.inf
+            # Rows are sorted by id, so a stable sort settles ties.
+            best = np.argsort(-cosines, axis=1, kind="stable")[:, :k]
+            q, c = np.repeat(np.arange(len(best)), best.shape[1]), best.ravel()
+            real = np.isfinite(cosines[q, c])
+            q, c = q[real] + low, c[real]
+            exact = np.einsum("ij,ij->i", rows[q], rows[c]) / (lengths[q] * lengths[c])
+            pairs.append((ids[start + q], ids[start + c], exact))
     if not any(len(p[0]) for p in pairs):
         return pa.RecordBatch.from_pylist([], pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())]))
     query, found, score = (np.concatenate(x) for x in zip(*pairs))

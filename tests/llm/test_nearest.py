@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 
+from segmint.llm import nearest
 from segmint.llm.nearest import Hashing, nearest_neighbours
 
 
@@ -41,3 +42,20 @@ def test_unusable_vectors_take_no_part(spark):
     found = nearest_neighbours(table, table, 5, Hashing(directions=2, width=8.0, probes=9)).collect()
     assert sorted((r["query_id"], r["rank"], r["vec_id"]) for r in found) == [(1, 1, 2), (2, 1, 1)]
     assert nearest_neighbours(table.limit(0), table).count() == 0
+
+
+def test_full_buckets_are_compared_in_bounded_pieces(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    table = _table(spark, [(i, v.tolist(), "") for i, v in enumerate(rng.normal(size=(600, 3)))])
+    few_buckets = Hashing(tables=1, directions=1, width=50.0, probes=3)
+    whole = nearest_neighbours(table, table, 5, few_buckets).collect()
+    compare = nearest._nearest_in_groups
+
+    def bounded(rows, starts, k):
+        sizes = np.diff([*starts, rows.num_rows])
+        assert max(sizes) <= 200, f"{max(sizes)} rows in one piece"
+        return compare(rows, starts, k)
+
+    monkeypatch.setattr(nearest, "BLOCK", 60)
+    monkeypatch.setattr(nearest, "_nearest_in_groups", bounded)
+    assert sorted(nearest_neighbours(table, table, 5, few_buckets).collect()) == sorted(whole)
