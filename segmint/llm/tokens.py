@@ -4,12 +4,14 @@ Both supported kinds of vocabulary split a text into words before merging, and
 always between a visible character and the white space after it, and between a
 letter or digit and a punctuation mark after it. Texts are cut at such places, each
 distinct part is encoded once per worker and looked up afterwards, which gives
-the ids of the whole text at a fraction of the work.
+the ids of the whole text at a fraction of the work. Added tokens, such as
+``<|endoftext|>``, are found before words are: a text that holds one is not cut.
 """
 
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from collections.abc import Iterator
 from functools import cache
@@ -33,17 +35,20 @@ MAX_IDS = 8_000_000
 SLICE_BYTES = 6_000_000
 
 
-def split_words(texts: pa.Array) -> pa.Array:
-    """The parts of each text (none may be null) that can be encoded on their own, in order."""
+def split_words(texts: pa.Array, uncut: str = r"\x00") -> pa.Array:
+    """The parts of each text (none may be null) that can be encoded on their own, in order.
+
+    Texts that match the regular expression ``uncut`` stay whole; it must match ``_CUT``.
+    """
     if pc.any(pc.match_substring_regex(texts, f"[{_SPACE}] ")).as_py():
         cut = pc.replace_substring_regex(texts, f"([^{_SPACE}]) ", rf"\1{_CUT} ")
     else:
         cut = pc.replace_substring(texts, " ", f"{_CUT} ")
     words = pc.split_pattern(pc.replace_substring_regex(cut, _MARK_AFTER_LETTER, rf"\1{_CUT}\2"), _CUT)
-    holds_cut = pc.match_substring(texts, _CUT)
-    if pc.any(holds_cut).as_py():
+    stays_whole = pc.match_substring_regex(texts, uncut)
+    if pc.any(stays_whole).as_py():
         whole = pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1, dtype=np.int32)), texts)
-        words = pc.if_else(holds_cut, whole, words)
+        words = pc.if_else(stays_whole, whole, words)
     return words
 
 
@@ -56,8 +61,9 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        # The text of a special token inside a document is ordinary text.
-        self._tokenizer.encode_special_tokens = True
+        added = [re.escape(token.content) for token in self._tokenizer.get_added_tokens_decoder().values()]
+        # Some added tokens are looked for in normalized text, so case is left open.
+        self._uncut = "(?i)" + "|".join([r"\x00", *added])
         self._end_id = end_id
         self._reset()
 
@@ -89,7 +95,7 @@ class WordEncoder:
             return self._ids[:0], self._lengths[:0]
         if len(self._words) > MAX_WORDS or len(self._ids) > MAX_IDS:
             self._reset()
-        words = split_words(pc.fill_null(texts, ""))
+        words = split_words(pc.fill_null(texts, ""), self._uncut)
         counts = pc.list_value_length(words).to_numpy()
         distinct = words.flatten().dictionary_encode()
         known = np.fromiter(map(self._words.__getitem__, distinct.dictionary.to_pylist()), np.int64, len(distinct.dictionary))
