@@ -42,6 +42,9 @@ class Notice:
         return next(i for i in range(len(self.words)) if self.words[i : i + n] == self.key_words)
 
 
+# In the standard file headers of the GNU licences, this stands between the name and the version.
+_PUBLISHED = "license as published by the free software foundation either version"
+
 NOTICES = (
     Notice("mit", "under the mit license", base=True),
     Notice("apache-2", "apache license version 2", base=True),
@@ -55,6 +58,15 @@ NOTICES = (
     Notice("gpl-2", "licensed under the gnu general public license version 2", "gnu general public license version 2"),
     Notice("lgpl-3", "gnu lesser general public license version 3"),
     Notice("agpl-3", "gnu affero general public license version 3"),
+    *(
+        Notice(label, f"this program is free software you can redistribute it and or modify it under the terms of the {key} or at your option any later version", key)
+        for label, key in (
+            ("gpl-3", f"gnu general public {_PUBLISHED} 3 of the license"),
+            ("gpl-2", f"gnu general public {_PUBLISHED} 2 of the license"),
+            ("lgpl-3", f"gnu lesser general public {_PUBLISHED} 3 of the license"),
+            ("agpl-3", f"gnu affero general public {_PUBLISHED} 3 of the license"),
+        )
+    ),
     Notice("mpl-2", "subject to the terms of the mozilla public license v 2 0", "mozilla public license v 2 0"),
     Notice(
         "bsd",

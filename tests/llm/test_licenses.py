@@ -13,6 +13,10 @@ TEXTS = [
     "This work is licensed under the GNU General Public License, version 3.",
     "Permission is hereby granted, free of charge, to any person", "apache license version 20", "İunder the mit license",
 ]
+HEADER = (
+    "# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU {} Public License as published by\n"
+    "# the Free Software Foundation, either version {} of the License, or\n# (at your option) any later version.\n"
+)
 
 
 @pytest.fixture(scope="module")
@@ -42,5 +46,11 @@ def test_further_notices_add_labels(found):
     assert rows[4]["labels"] == "" and rows[4]["score"] == 0.0
 
 
+def test_standard_headers_of_gnu_licenses(spark):
+    kinds = {"gpl-3": ("General", 3), "gpl-2": ("General", 2), "lgpl-3": ("Lesser General", 3), "agpl-3": ("Affero General", 3)}
+    rows = find_licenses(documents(spark, [HEADER.format(*k) for k in kinds.values()])).collect()
+    assert {r["doc_id"]: (r["labels"], r["score"]) for r in rows} == {i: (label, 1.0) for i, label in enumerate(kinds)}
+
+
 def test_empty_table(spark):
     assert find_licenses(documents(spark, [])).count() == 0
