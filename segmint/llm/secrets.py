@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from segmint.llm.store import stored
 
-RULES_VERSION = "1"
+RULES_VERSION = "2"
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 LEDGER = f"blob string, rules_version string, spans {SPANS}"
 
@@ -25,6 +25,27 @@ def _rule(pattern: str, flags: int = 0, keep: Callable[[re.Match], bool] | None
     return re.compile(pattern, re.ASCII | flags), keep
 
 
+# A private key, from its first line on. Lines may end in an escape (``\\n``, as in JSON) and be quoted or indented.
+_GAP = r"""(?:\\+[nrt]|[\s"'`,;\\>|*\#])"""
+_LINE_END = r"""(?=\s*(?:[\r\n"'`\\]|\Z))"""
+_HEADER = r"(?:(?<![A-Za-z0-9-])|(?<=\\[nrt]))[A-Za-z][A-Za-z0-9-]*+:\x20(?:(?!\\+[nr]|-----|[A-Za-z0-9+/=]{60})[^\r\n])*+"
+_PRIVATE_KEY = rf"""
+    -----BEGIN\x20[A-Z0-9\x20]*PRIVATE\x20KEY(?:\x20BLOCK)?-----
+    (?:
+        # All up to the last line...
+        (?:{_HEADER}|{_GAP}|[A-Za-z0-9+/=])*+ -----END\x20[A-Z0-9\x20]*PRIVATE\x20KEY(?:\x20BLOCK)?-----
+    |
+        # ...or, without one, what looks like a key: long runs, runs with more than letters, and runs that fill a line.
+        (?:{_GAP}*+ (?:
+            (?:Proc-Type|DEK-Info):\x20?[\w,-]++
+            | (?:Version|Comment|Hash|Charset|MessageID):(?:(?!\\+[nr]|[A-Za-z0-9+/=]{{60}})[^\r\n])*+
+            | [A-Za-z0-9+/=]{{16,}}+
+            | [A-Za-z]*+[0-9+/=][A-Za-z0-9+/=]*+
+            | [A-Za-z]++{_LINE_END}
+        ))*+
+    )
+"""
+
 #: Kind of secret -> its pattern, and which matches count. Findings that start together keep this order.
 RULES = {
     "assign": _rule(
@@ -33,7 +54,7 @@ RULES = {
     ),
     "access": _rule(r"AKIA[A-Z0-9]{12,}"),
     "hex": _rule(r"[0-9a-f]{32,}"),
-    "private_key": _rule(r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:[A-Za-z0-9+/=\s]*-----END [A-Z ]*PRIVATE KEY-----)?"),
+    "private_key": _rule(_PRIVATE_KEY, re.VERBOSE),
     "web_token": _rule(r"eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
     "service_token": _rule(r"gh[pousr]_[A-Za-z0-9]{36,}|xox[abprs]-[A-Za-z0-9-]{10,}"),
 }

@@ -1,5 +1,10 @@
 from __future__ import annotations
 
+import random
+import string
+
+import pytest
+
 from segmint.llm.secrets import find_secrets, scan_versions, without_secrets
 from tests.llm.rows import documents, odd_texts
 
@@ -18,6 +23,40 @@ def test_matches_follow_the_rules():
     assert find_secrets("-----BEGIN RSA PRIVATE KEY-----\nabc\n-----END RSA PRIVATE KEY-----")[0][0] == "private_key"
 
 
+def _made_up_key(lines=5):
+    """Lines in the shape of a key's body, drawn at random for the test."""
+    rng = random.Random(9)
+    return ["".join(rng.choices(string.ascii_letters + string.digits + "+/", k=64)) for _ in range(lines)] + ["Qx7Zk9=="]
+
+
+# Made-up private keys: as a file, in JSON, encrypted, for PGP, quoted, in source code and on one line.
+@pytest.mark.parametrize("closed", [True, False])
+@pytest.mark.parametrize(
+    ("kind", "headers", "line_end"),
+    [
+        ("RSA PRIVATE KEY", [], "\n"), ("PRIVATE KEY", [], "\\n"), ("PRIVATE KEY", [], "\\\\n"), ("PRIVATE KEY", [], "\r\n"),
+        ("RSA PRIVATE KEY", ["Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,0A1B2C3D", ""], "\n"),
+        ("RSA PRIVATE KEY", ["Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,0A1B2C3D", ""], "\\n"),
+        ("RSA PRIVATE KEY", ["Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,0A1B2C3D", ""], " "),
+        ("PGP PRIVATE KEY BLOCK", ["Version: Some Tool v2.0 (any)", "Comment: made up, for a test", ""], "\n"),
+        ("OPENSSH PRIVATE KEY", [], "\n> "), ("EC PRIVATE KEY", [], '\\n"\n    "'), ("PRIVATE KEY", [], " "),
+    ],
+)
+def test_no_part_of_a_private_key_is_left(kind, headers, line_end, closed):
+    body = _made_up_key()
+    lines = [f"-----BEGIN {kind}-----", *headers, *body, *([f"-----END {kind}-----"] if closed else [])]
+    text = f'before "{line_end.join(lines)}", "client_email": "someone"'
+    start, end = next((s, e) for k, s, e in find_secrets(text) if k == "private_key")
+    left = text[:start] + text[end:]
+    assert left.startswith('before "') and left.endswith('", "client_email": "someone"')
+    assert not any(line in left for line in [*body, *filter(None, headers)]) and "-----" not in left
+
+
+def test_text_about_private_keys_stays():
+    text = "The line -----BEGIN PRIVATE KEY----- comes first. Then, after the body, -----END PRIVATE KEY----- follows."
+    assert find_secrets(text) == [("private_key", 9, 36)]
+
+
 def test_each_content_is_scanned_once(spark):
     versions = spark.createDataFrame(
         [("a", KEY), ("b", KEY), ("b", "clean"), ("b", "clean"), ("c", None)], "path string, text string"
