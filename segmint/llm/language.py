@@ -19,8 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
-# The model is learned from about this many labelled texts, chosen by a hash of id and content...
+# The model is learned from about this many labelled texts, dealt evenly to the languages and chosen by a
+# hash of id and content; each language gets this many at least, or all it has...
 SAMPLE_TEXTS = 8_000
+LEAST_TEXTS = 1_000
 # ...and keeps this many words, and n-grams of each length, at most.
 MOST_ENTRIES = 50_000
 # A worker forgets the words it has met beyond this many.
@@ -89,13 +91,18 @@ def learn(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> Model:
     """Fit a model to ``text`` and ``lang``; rows that lack either are left out.
 
     Each row is used if a hash of ``doc_id`` and text falls under the share
-    that gives ``sample_texts`` of all rows, so copies of one text are no more
-    likely to be used together than others.
+    that its language may have of ``sample_texts``, so a rare language is learned
+    however large the others are, and copies of one text are no more likely to
+    be used together than others.
     """
     usable = labelled.where("text IS NOT NULL AND lang IS NOT NULL")
-    share = sample_texts / max(usable.count(), 1)
+    sizes = {row["lang"]: row["count"] for row in usable.groupBy("lang").count().collect()}
+    if not sizes:
+        return Model([], {})
+    most = _most_texts(list(sizes.values()), sample_texts)
+    limits = [F.lit(x) for lang, n in sizes.items() for x in (lang, int(min(most / n, 1.0) * (1 << 40)))]
     drawn = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 40))
-    sample = usable.where(drawn < F.lit(int(min(share, 1.0) * (1 << 40)))).select("text", "lang")
+    sample = usable.where(drawn < F.create_map(*limits)[F.col("lang")].cast("long")).select("text", "lang")
     words = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}]+"), F.lit(0)))
     counts = sample.select("lang", words.alias("word")).groupBy("lang", "word").count().collect()
     languages = sorted({row["lang"] for row in counts})
@@ -111,11 +118,25 @@ def learn(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> Model:
     return Model(languages, {n: _log_frequencies(table, len(languages)) for n, table in totals.items()})
 
 
+def _most_texts(sizes: list[int], total: int) -> float:
+    """How many texts a language may give, so that all together give ``total``: what small ones lack goes to the others."""
+    left = float(total)
+    for i, size in enumerate(sorted(sizes)):
+        even = left / (len(sizes) - i)
+        if size > even:
+            return max(even, LEAST_TEXTS)
+        left -= size
+    return max(sizes)
+
+
 def _log_frequencies(table: dict[str, np.ndarray], languages: int) -> dict[str, np.ndarray]:
     sums = sum(table.values(), np.zeros(languages))
-    kept = sorted(table, key=lambda entry: (-table[entry].sum(), entry))[:MOST_ENTRIES]
     # Entries seen once tell more about chance than about a language.
-    return {e: np.log((table[e] + 0.5) / (sums + 0.5 * len(table) + 1)) for e in kept if table[e].sum() > 1 or len(table) < 1000}
+    told = [e for e, n in table.items() if len(table) < 1000 or n.sum() > 1]
+    # By their largest share of a language, so that a language with much text leaves room for the others.
+    share = {e: (table[e] / np.maximum(sums, 1)).max() for e in told}
+    kept = sorted(told, key=lambda entry: (-share[entry], entry))[:MOST_ENTRIES]
+    return {e: np.log((table[e] + 0.5) / (sums + 0.5 * len(table) + 1)) for e in kept}
 
 
 def identify(docs: DataFrame, model: Model) -> DataFrame:

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 
+from segmint.llm import language
 from segmint.llm.language import identify, learn
 from segmint.llm.quality import count_text, judge_documents
 from tests.llm.rows import documents, odd_texts
@@ -30,6 +31,16 @@ def test_held_out_texts_are_identified(spark):
     assert model.predict("Wassermachen Zeitungshaus")[0] == "de"
 
 
+def test_a_rare_language_is_learned_beside_a_large_one(spark, monkeypatch):
+    monkeypatch.setattr(language, "MOST_ENTRIES", 20)
+    rng = random.Random(7)
+    texts = [" ".join(rng.choices(WORDS["en"], k=40)) for _ in range(1500)] + [" ".join(rng.choices(WORDS["de"], k=20)) for _ in range(5)]
+    model = learn(documents(spark, texts, lang=["en"] * 1500 + ["de"] * 5), sample_texts=10)
+    assert model.languages == ["de", "en"]
+    assert sum(word in model.tables[0] for word in map(str.lower, WORDS["de"])) >= 5
+    assert model.predict("Wasser gehen machen")[0] == "de"
+
+
 def test_texts_without_letters_are_undetermined(spark):
     texts, langs = _texts(30, 3)
     model = learn(documents(spark, [*texts, None, "x"], lang=[*langs, "en", None]))
