@@ -8,21 +8,19 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from segmint.llm.tokens import text_slices
+
 SYMBOLS = b"#*$%&|<>"
 WINDOW_WORDS = 5
 
-#: Frequent function words of some languages; their shares tell running text from lists and junk.
-COMMON_WORDS = (
-    "the of and to in is that for it as with was on be by this are at from or an not "
-    "le la les et des en un du une que est pour qui dans par plus pas au sur ce "
-    "der die und den von zu das mit sich auf für ist im dem nicht ein eine als auch es "
-    "el y los se del las por con no su para al lo como más o pero sus"
-).split()
-_COMMON = {word.encode(): i for i, word in enumerate(dict.fromkeys(COMMON_WORDS))}
+# So many of each language's most frequent words are told apart; their shares tell running text from lists and junk.
+COMMON_WORDS = 25
 
 #: Character classes: lower case, upper case, digits, spaces, sentence marks, other ASCII, beyond ASCII.
 N_CLASSES = 7
@@ -38,11 +36,11 @@ _CLASS[0x80:0xC0] = N_CLASSES  # the later bytes of a character don't count
 # A text is held against a histogram only if it has this many characters or words.
 LEAST_CHARS = 200
 LEAST_WORDS = 50
-# Distances (0 to 1) from the nearest language. Beyond the first, characters alone tell that a text is
+# Distances (0 to 1) from one language, the one that fits best. Beyond the first, characters alone tell that a text is
 # no prose; beyond the other two together, unusual characters come with hardly any common word.
 STRANGE_CHARS = 0.25
 UNUSUAL_CHARS = 0.15
-UNUSUAL_WORDS = 0.28
+UNUSUAL_WORDS = 0.31
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -84,24 +82,45 @@ def _repeated_words(words: list[bytes]) -> int:
     return int((np.cumsum(steps[:-1]) > 0).sum())
 
 
-def histograms(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+def common_words(docs: DataFrame) -> dict[bytes, int]:
+    """The most frequent words of every ``lang``, numbered; capital ASCII letters count as small ones."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch):
+                for lang in pc.unique(part.column(0)):
+                    texts = part.column(1).filter(pc.equal(part.column(0), lang))
+                    counts = pc.value_counts(pc.ascii_split_whitespace(pc.ascii_lower(texts)).flatten())
+                    word, n = counts.flatten()
+                    yield pa.RecordBatch.from_arrays([pa.repeat(lang, len(n)), word, n], ["lang", "word", "n"])
+
+    counts = (
+        docs.where("lang IS NOT NULL AND text != ''").select("lang", "text").mapInArrow(count, "lang string, word string, n long")
+        .where("word != ''").groupBy("lang", "word").agg(F.sum("n").alias("n"))
+    )
+    place = F.row_number().over(W.partitionBy("lang").orderBy(F.desc("n"), "word"))
+    found = counts.withColumn("place", place).where(F.col("place") <= COMMON_WORDS).select("word").distinct().collect()
+    return {word: i for i, word in enumerate(sorted(row["word"].encode() for row in found))}
+
+
+def histograms(text: bytes, common_words: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
     """Characters by class, and common words by word with all other words last."""
     classes = np.bincount(_CLASS[np.frombuffer(text, np.uint8)], minlength=N_CLASSES + 1)[:N_CLASSES]
     words = text.lower().split()
-    known = [_COMMON[w] for w in words if w in _COMMON]
-    common = np.bincount(np.array(known, dtype=np.int64), minlength=len(_COMMON) + 1)
+    known = [common_words[w] for w in words if w in common_words]
+    common = np.bincount(np.array(known, dtype=np.int64), minlength=len(common_words) + 1)
     common[-1] = len(words) - len(known)
     return classes, common
 
 
-def language_references(docs: DataFrame) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+def language_references(docs: DataFrame, common: dict[bytes, int]) -> dict[str, tuple[np.ndarray, np.ndarray]]:
     """Histograms of all text of each ``lang``; rows without one don't count."""
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
         for batch in batches:
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                row = np.concatenate(histograms(text.as_py()))
+                row = np.concatenate(histograms(text.as_py(), common))
                 totals[lang] = totals[lang] + row if lang in totals else row
         if totals:
             rows = [(lang, i, int(n)) for lang, total in totals.items() for i, n in enumerate(total) if n]
@@ -113,12 +132,12 @@ def language_references(docs: DataFrame) -> dict[str, tuple[np.ndarray, np.ndarr
     )
     totals: dict[str, np.ndarray] = {}
     for row in cells:
-        totals.setdefault(row["lang"], np.zeros(N_CLASSES + len(_COMMON) + 1))[row["cell"]] = row["n"]
+        totals.setdefault(row["lang"], np.zeros(N_CLASSES + len(common) + 1))[row["cell"]] = row["n"]
     return {lang: (t[:N_CLASSES], t[N_CLASSES:]) for lang, t in sorted(totals.items())}
 
 
-def distance(counts: np.ndarray, references: np.ndarray) -> float:
-    """The Jensen-Shannon distance (0 to 1) of a histogram to the nearest of ``references`` (rows)."""
+def distances(counts: np.ndarray, references: np.ndarray) -> np.ndarray:
+    """The Jensen-Shannon distance (0 to 1) of a histogram to each of ``references`` (rows)."""
     p = counts / counts.sum()
     q = references / references.sum(axis=1, keepdims=True)
     middle = (p + q) / 2
@@ -127,7 +146,7 @@ def distance(counts: np.ndarray, references: np.ndarray) -> float:
         with np.errstate(divide="ignore", invalid="ignore"):
             return np.where(x > 0, x * np.log2(x / middle), 0.0).sum(axis=1)
 
-    return float(np.sqrt(np.maximum((apart(np.broadcast_to(p, q.shape)) + apart(q)) / 2, 0)).min())
+    return np.sqrt(np.maximum((apart(np.broadcast_to(p, q.shape)) + apart(q)) / 2, 0))
 
 
 def judge_documents(docs: DataFrame) -> DataFrame:
@@ -135,12 +154,13 @@ def judge_documents(docs: DataFrame) -> DataFrame:
 
     Adds ``_quality``, a struct of the five counts, ``base_failed`` (fewer than
     ten words, or over a fifth of the words repeated), ``chars_apart`` and
-    ``words_apart`` (the distances to the nearest language, null for texts too
-    short to tell) and ``kept``. A null text has no words and is not kept. The
+    ``words_apart`` (the distances to the language that fits best, the same for
+    both; null for texts too short to tell) and ``kept``. A null text has no words and is not kept. The
     references come from all rows with a ``lang``; without any, only the counts
     decide.
     """
-    references = language_references(docs)
+    common = common_words(docs)
+    references = language_references(docs, common)
     by_lang = [np.array([r[k] for r in references.values()]) for k in (0, 1)]
     added = T.StructType(
         [T.StructField(c, T.LongType()) for c in COUNTS]
@@ -158,15 +178,19 @@ def judge_documents(docs: DataFrame) -> DataFrame:
             counts = count_text(text)
             failed = counts[0] < 10 or 100 * counts[4] > 20 * counts[0]
             chars_apart = words_apart = None
+            clean = not failed
             if references and not failed:
-                by_class, by_word = histograms(text)
-                if by_class.sum() >= LEAST_CHARS:
-                    chars_apart = distance(by_class, by_lang[0])
-                if counts[0] >= LEAST_WORDS:
-                    words_apart = distance(by_word, by_lang[1])
-            chars, words = chars_apart or 0, words_apart or 0
-            clean = chars <= STRANGE_CHARS and (chars <= UNUSUAL_CHARS or words <= UNUSUAL_WORDS)
-            rows.append((*counts, failed, chars_apart, words_apart, clean and not failed))
+                by_class, by_word = histograms(text, common)
+                long_enough = by_class.sum() >= LEAST_CHARS, counts[0] >= LEAST_WORDS
+                chars, words = (
+                    distances(h, refs) if enough else np.zeros(len(refs))
+                    for h, refs, enough in zip((by_class, by_word), by_lang, long_enough)
+                )
+                fits = (chars <= STRANGE_CHARS) & ((chars <= UNUSUAL_CHARS) | (words <= UNUSUAL_WORDS))
+                best = np.lexsort((chars + words, ~fits))[0]
+                clean = bool(fits[best])
+                chars_apart, words_apart = (float(x[best]) if enough else None for x, enough in zip((chars, words), long_enough))
+            rows.append((*counts, failed, chars_apart, words_apart, clean))
         return pd.DataFrame(rows, columns=added.names)
 
     return docs.withColumn("_quality", judge("text"))

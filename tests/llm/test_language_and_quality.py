@@ -78,6 +78,23 @@ def test_junk_is_rejected_and_prose_kept(spark):
     assert len(fresh) > 40 and all(rows[i]["kept"] for i in fresh)
 
 
+def test_junk_is_rejected_beside_any_language(spark):
+    rng = random.Random(11)
+
+    def words(letters, n):
+        return ["".join(rng.choices(letters, k=rng.randint(3, 8))) for _ in range(n)]
+
+    # Made-up sentences: a few common words of the language and many rare ones.
+    common = {"en": "the of and to in is that for".split(), "pl": "nie się na jest że do to jak".split()}
+    prose = [(" ".join(w for rare in words("abcdefghijklmnoprstuwyz", 60) for w in (rng.choice(common[lang]), rare)), lang) for lang in common for _ in range(40)]
+    # Made-up junk: no common word, and somewhat more digits than prose has.
+    junk = [" ".join(words("abcdefghijklmnoprstuwyz" * 2 + "0123", 120)) for _ in range(10)]
+    docs = documents(spark, [t for t, _ in prose] + junk, lang=[lang for _, lang in prose] + [None] * 10)
+    rows = {r["doc_id"]: r["_quality"] for r in judge_documents(docs).collect()}
+    assert all(rows[i]["kept"] for i in range(80))
+    assert all(0.15 < rows[i]["chars_apart"] < 0.25 and not rows[i]["kept"] for i in range(80, 90))
+
+
 def test_odd_rows_get_a_verdict(spark):
     rows = {r["doc_id"]: r["_quality"] for r in judge_documents(documents(spark, odd_texts())).collect()}
     assert len(rows) == 10 and rows[0]["n_words"] == 0 and not rows[0]["kept"]
