@@ -63,12 +63,14 @@ class Model:
         return self.scores[numbers]
 
     def _by_grams(self, word: str) -> np.ndarray:
-        marked = f" {word[:40]} "
+        marked = f" {word} "
         for n in range(LONGEST_GRAM, 0, -1):
             table = self.tables[n]
-            found = [table[g] for g in (marked[i : i + n] for i in range(len(marked) - n + 1)) if g in table]
+            # Counted first: a text without spaces is one long word.
+            found = Counter(g for g in (marked[i : i + n] for i in range(len(marked) - n + 1)) if g in table)
             if found:
-                return np.mean(found, axis=0)
+                times = np.fromiter(found.values(), np.float64, len(found))
+                return times @ np.array([table[g] for g in found]) / times.sum()
         return np.zeros(len(self.languages))
 
     def predict(self, text: str | None) -> tuple[str, float]:
@@ -111,7 +113,7 @@ def learn(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> Model:
     for row in counts:
         word, at, n_times = row["word"], number[row["lang"]], row["count"]
         totals[0][word][at] += n_times
-        marked = f" {word[:40]} "
+        marked = f" {word} "
         for n in range(1, LONGEST_GRAM + 1):
             for i in range(len(marked) - n + 1):
                 totals[n][marked[i : i + n]][at] += n_times

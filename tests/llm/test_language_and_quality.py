@@ -29,6 +29,8 @@ def test_held_out_texts_are_identified(spark):
     assert all(0 <= r["score"] <= 1 for r in found.values())
     # Unseen words back off to their letters.
     assert model.predict("Wassermachen Zeitungshaus")[0] == "de"
+    # Text without spaces is judged as a whole, not by its first letters.
+    assert model.predict("streetwaterhousemakingnewspaperfriendship" + "WasserStraßeFreundschaftZeitungmachen" * 20)[0] == "de"
 
 
 def test_a_rare_language_is_learned_beside_a_large_one(spark, monkeypatch):
