@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segmint.llm import language, licenses, mixing, near_duplicates, nearest, packing, quality, repeats, secrets, token_files
+from segmint.llm import classifier, language, licenses, mixing, near_duplicates, nearest, packing, quality, repeats, secrets, token_files
+from segmint.llm import conversations as repair
 from segmint.llm.store import stored
 from segmint.llm.tokens import encode_documents
 from segmint.sources.store import new_run_dir
@@ -99,3 +100,29 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", F.col("_size").alias("size"), F.col("_source_size").alias("source_size"), F.col("_target").alias("target"),
         (F.col("_size") * F.col("_copies")).alias("taken"),
     )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How good each document looks, learned from two thirds of the labels; the rest measures accuracy."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = classifier.learn(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return classifier.score_documents(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def conversation_repairs(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """The faults and the cheapest repair of every ``conv_id`` of ``conversations``, also of those without turns."""
+    turns = stored(turns.select("conv_id", "turn", "role", "text"), "turns")
+    audits = stored(repair.audit_conversations(turns), "audits")
+    digests = repair.digest_conversations(repair.repair_conversations(turns, audits))
+    everyone = conversations.select("conv_id").distinct()
+    found = everyone.join(audits.withColumnRenamed("conv_id", "_a"), F.col("conv_id").eqNullSafe(F.col("_a")), "left").join(
+        digests.withColumnRenamed("conv_id", "_d"), F.col("conv_id").eqNullSafe(F.col("_d")), "left"
+    )
+    counts = [F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")]
+    return found.select(
+        "conv_id", *counts, F.coalesce("audit", F.lit("")).alias("audit"),
+        F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256"),
+    )
