@@ -28,6 +28,8 @@ LASSO = 0.002
 _WORD = r"[^\x20\x09-\x0D]+"
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
+FIGURES = ("_symbols", "_shouts", "_upper", "_digits", "_marks", "_lines", "_word_length", "_different", "_length")
+
 # A condition: figure, whether it must be over the threshold, threshold.
 Condition = tuple[str, bool, float]
 
@@ -47,39 +49,25 @@ class RuleModel:
         return 1 / (1 + F.exp(-total))
 
 
-def _figures(text: Column) -> dict[str, Column]:
-    """Shares and means of a text; all are 0 for an empty one."""
+def _figures(text: Column) -> list[Column]:
+    """The values of ``FIGURES`` for a text with words: shares of its characters, and means over its words."""
     chars, words = F.col("_chars"), F.col("_words")
 
     def share(characters: str) -> Column:
         return 1 - F.length(F.translate(text, characters, "")) / chars
 
     different = F.size(F.array_distinct(F.split(F.lower(text), r"[\x20\x09-\x0D]+")))
-    return {
-        "_symbols": share("#*$%&|<>@^~={}[]\\_+"),
-        "_shouts": share("!?"),
-        "_upper": share(_UPPER),
-        "_digits": share("0123456789"),
-        "_marks": share(".,;:"),
-        "_lines": share("\n"),
-        "_word_length": chars / words,
-        "_different": different / words,
-        "_length": F.log1p(words.cast("double")),
-    }
-
-
-FIGURES = tuple(_figures(F.lit("")))
+    characters = ("#*$%&|<>@^~={}[]\\_+", "!?", _UPPER, "0123456789", ".,;:", "\n")
+    return [*map(share, characters), chars / words, different / words, F.log1p(words.cast("double"))]
 
 
 def with_figures(docs: DataFrame, keep: list[str]) -> DataFrame:
-    """The columns ``keep`` and the figures of every whole ``text``; a null text counts as empty."""
+    """The columns ``keep`` and the figures of every whole ``text``, all 0 for one that is null or has no word."""
     sized = docs.select(*keep, F.coalesce("text", F.lit("")).alias("_text")).withColumns(
         {"_chars": F.length("_text"), "_words": F.regexp_count("_text", F.lit(_WORD))}
     )
-    filled = F.col("_words") > 0
-    return sized.select(
-        *keep, *(F.when(filled, value).otherwise(F.lit(0.0)).cast("double").alias(name) for name, value in _figures(F.col("_text")).items())
-    )
+    values = [F.when(F.col("_words") > 0, value).otherwise(F.lit(0.0)).cast("double") for value in _figures(F.col("_text"))]
+    return sized.select(*keep, *(value.alias(name) for value, name in zip(values, FIGURES, strict=True)))
 
 
 def _holds(conditions: tuple[Condition, ...]) -> Column:
