@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from segmint.functions.columns import trim_unicode
-from segmint.operators.scoring import CUSTOMER_KEYS, SCORE_NAMES, usable_rules
+from segmint.operators.scoring import CUSTOMER_KEYS, SCORE_NAMES, thresholds, usable_rules
 
 
 def date_steps(dates: DataFrame, date_col: str = "exec_date") -> DataFrame:
@@ -147,19 +147,35 @@ def customer_tag_changes(cust_tags: DataFrame, steps: DataFrame) -> DataFrame:
 OPT_OUT_TAGS = ["I_DONTMKT", "I_MKTBLACKLIST"]
 
 
-def optout_conflicts(assignments: DataFrame, cust_tags: DataFrame) -> DataFrame:
+def optout_conflicts(assigned: DataFrame) -> DataFrame:
     """Assigned customers (group not ``''``) carrying an opt-out or blacklist tag."""
-    flags = cust_tags.select(
-        F.col("exec_date").alias("t_date"), F.col("cust_uuid").alias("t_cust"),
-        F.array_sort(F.array_intersect("tags", F.array(*[F.lit(t) for t in OPT_OUT_TAGS]))).alias("flags"),
+    flags = F.array_intersect(F.col("tag_counts.tag_name"), F.array(*[F.lit(t) for t in OPT_OUT_TAGS]))
+    return assigned.filter(~F.col("group_uuid").eqNullSafe(F.lit(""))).select(
+        "exec_date", "cust_uuid", "group_uuid", F.array_sort(flags).alias("flags")
     ).filter(F.size("flags") > 0)
-    real = assignments.filter(~F.col("group_uuid").eqNullSafe(F.lit("")))
-    joined = real.join(
-        flags,
-        (real["exec_date"] == flags["t_date"]) & real["cust_uuid"].eqNullSafe(flags["t_cust"]),
-        "inner",
+
+
+def tag_holders(scores: DataFrame, rule_sets: dict[str, DataFrame]) -> DataFrame:
+    """Customers holding each tag per date, one column for each named set of rules.
+
+    A customer holds a tag if its highest score reaches the lowest threshold,
+    so one aggregation serves every set. Tags held under none have no row.
+    """
+    lowest = {name: {t: limits[0][0] for t, limits in thresholds(rules).items()} for name, rules in rule_sets.items()}
+    tags = sorted({t for limits in lowest.values() for t in limits})
+    highest = scores.groupBy(*CUSTOMER_KEYS).agg(*[F.max(t).alias(t) for t in tags] or [F.lit(0)])
+    holders = highest.groupBy("exec_date").agg(
+        F.array(*[
+            F.struct(
+                F.lit(t).alias("tag_name"),
+                *[F.count(F.when(F.col(t) >= limits[t], 1)).alias(name) if t in limits else F.lit(0).cast("long").alias(name)
+                  for name, limits in lowest.items()],
+            )
+            for t in tags
+        ] or [F.struct(F.lit("").alias("tag_name"), *[F.lit(0).cast("long").alias(name) for name in lowest])]).alias("held")
     )
-    return joined.select("exec_date", "cust_uuid", "group_uuid", "flags")
+    rows = holders.select("exec_date", F.inline("held"))
+    return rows.filter(F.greatest(*lowest, F.lit(0)) > 0)
 
 
 def group_reach(groups: DataFrame, overlaps: DataFrame, assignments: DataFrame, exec_date: str) -> DataFrame:

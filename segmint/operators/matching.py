@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from segmint.functions.columns import empty_if_null, tag_set
-from segmint.operators.scoring import CUSTOMER_KEYS
+from segmint.operators.scoring import CUSTOMER_KEYS, repeated_tags
 
 
 def _numbered_groups(groups: DataFrame) -> DataFrame:
@@ -42,26 +42,6 @@ def _group_names(groups: DataFrame) -> DataFrame:
     return _numbered_groups(groups).select("group_row", "group_uuid")
 
 
-def catalog_hits(cust_tags: DataFrame, groups: DataFrame) -> DataFrame:
-    """Per customer, the sorted list of catalog rows hit by each of its distinct tags.
-
-    A catalog row appears once for every tag it shares with the customer, so
-    the length of its run in the sorted list is the overlap. The per-tag
-    lists come from a small broadcast index; the customer's tags are
-    exploded and gathered again by the same keys, which keeps the snapshot's
-    partitioning (no shuffle when the snapshot was aggregated in the same
-    plan) and moves one row per tag, not one per (customer, group) pair.
-    """
-    tag_rows = (
-        group_tag_index(groups).groupBy("tag").agg(F.collect_list("group_row").alias("rows"))
-    )
-    cust_long = cust_tags.select(*CUSTOMER_KEYS, F.explode_outer(tag_set("tags")).alias("tag"))
-    hits = cust_long.join(tag_rows, "tag", "left").groupBy(*CUSTOMER_KEYS).agg(
-        F.array_sort(F.flatten(F.collect_list("rows"))).alias("hits")
-    )
-    return hits
-
-
 def _best_run(hits):
     """``struct<overlap, group_row>`` of the longest run; the lowest row wins a tie.
 
@@ -102,56 +82,57 @@ def score_overlaps(cust_tags: DataFrame, groups: DataFrame) -> DataFrame:
     return named.groupBy(*CUSTOMER_KEYS, "group_uuid").agg(F.max("overlap").alias("overlap"))
 
 
-def best_group(cust_tags: DataFrame, groups: DataFrame) -> DataFrame:
-    """Assign every snapshot customer its best group: one row per ``cust_tags`` row.
+def assign_groups(counted: DataFrame, groups: DataFrame) -> DataFrame:
+    """The best group of every customer, next to the tags it was matched by.
 
-    Most shared tags wins, ties go to the lowest ``group_uuid`` (NULL last),
-    and a best overlap of 0 gives ``group_uuid = ''`` (never NULL). The
-    caller decides what an empty catalog means (no assignments); this
-    function only matches.
+    ``counted`` has one row for each date and customer with ``tag_counts``. Its
+    tags are taken apart, looked up in the small index of the catalog and gathered again by
+    the same keys, so the aggregation that counted the tags is the only shuffle, and the tags
+    need not be computed or joined a second time. A catalog row is listed
+    once for each tag it shares with the customer: its run in the sorted list is the overlap.
+
+    Adds ``group_uuid`` and ``overlap``: most shared tags win, ties go to the
+    lowest ``group_uuid`` (NULL last), and no shared tag gives ``''`` (never
+    NULL). An empty catalog assigns nobody: no rows.
     """
-    hits = catalog_hits(cust_tags, groups)
-    best = hits.select(*CUSTOMER_KEYS, _best_run(F.col("hits")).alias("b")).select(
-        *CUSTOMER_KEYS, F.col("b.overlap").cast("bigint").alias("overlap"), F.col("b.group_row").alias("group_row")
+    if groups.isEmpty():
+        counted = counted.limit(0)
+    tag_rows = group_tag_index(groups).groupBy("tag").agg(F.collect_list("group_row").alias("rows"))
+    held = counted.select(*CUSTOMER_KEYS, F.explode_outer("tag_counts").alias("held"))
+    gathered = held.join(tag_rows, F.col("held.tag_name") == F.col("tag"), "left").groupBy(*CUSTOMER_KEYS).agg(
+        F.array_sort(F.collect_list("held")).alias("tag_counts"), F.array_sort(F.flatten(F.collect_list("rows"))).alias("hits")
     )
-    joined = best.join(_group_names(groups), "group_row", "left")
+    best = gathered.select(*CUSTOMER_KEYS, "tag_counts", _best_run(F.col("hits")).alias("b"))
+    joined = best.join(_group_names(groups), F.col("b.group_row") == F.col("group_row"), "left")
+    overlap = F.col("b.overlap").cast("bigint")
     return joined.select(
-        *CUSTOMER_KEYS,
-        F.when(F.col("overlap") > 0, F.col("group_uuid")).otherwise(F.lit("")).alias("group_uuid"),
-        "overlap",
+        *CUSTOMER_KEYS, "tag_counts", F.when(overlap > 0, F.col("group_uuid")).otherwise(F.lit("")).alias("group_uuid"), overlap.alias("overlap")
     )
 
 
-def assignment_audit(
-    assignments: DataFrame, cust_tags: DataFrame, groups: DataFrame, stamp: str
-) -> DataFrame:
-    """Attach the customer's tags, the group's stored tags and the run stamp.
+def best_group(cust_tags: DataFrame, groups: DataFrame) -> DataFrame:
+    """``assign_groups`` for customers whose ``tags`` are an array of any names; they are trimmed, and repeats don't count."""
+    counted = cust_tags.select(
+        *CUSTOMER_KEYS, F.transform(tag_set("tags"), lambda t: F.struct(t.alias("tag_name"), F.lit(1).cast("long").alias("n"))).alias("tag_counts")
+    )
+    return assign_groups(counted, groups).drop("tag_counts")
+
+
+def assignment_audit(assigned: DataFrame, groups: DataFrame, stamp: str) -> DataFrame:
+    """Assignments with the customer's tags, the group's stored tags and the run stamp.
 
-    Customer tags join on the exact id, so a NULL id matches nothing and
-    gets ``[]``. A real assignment joins every catalog row of its group (a
-    repeated group id repeats the row); ``''`` joins nothing. Arrays are
-    never NULL: missing ones are ``[]``.
+    A NULL customer id gets no tags. A real assignment joins every catalog row
+    of its group (a repeated group id repeats the row); ``''`` joins nothing.
+    Arrays are never NULL: missing ones are ``[]``.
     """
-    tags = cust_tags.select(
-        F.col("exec_date").alias("t_date"), F.col("cust_uuid").alias("t_cust"), "tags"
-    )
-    with_tags = assignments.join(
-        tags,
-        (assignments["exec_date"] == tags["t_date"]) & (assignments["cust_uuid"] == tags["t_cust"]),
-        "left",
-    )
-    g = (
-        groups.select(F.col("group_uuid").alias("g_uuid"), F.col("tags").alias("g_tags"))
-    )
-    joined = with_tags.join(
-        g, (with_tags["group_uuid"] == g["g_uuid"]) & (with_tags["overlap"] > 0), "left"
-    )
+    g = groups.select(F.col("group_uuid").alias("g_uuid"), F.col("tags").alias("g_tags"))
+    joined = assigned.join(g, (assigned["group_uuid"] == g["g_uuid"]) & (assigned["overlap"] > 0), "left")
     return joined.select(
-        F.col("exec_date"),
+        "exec_date",
         F.lit(stamp).alias("create_datetime"),
-        F.col("cust_uuid"),
-        empty_if_null("tags").alias("cust_tags"),
-        F.col("group_uuid"),
+        "cust_uuid",
+        empty_if_null(F.when(F.col("cust_uuid").isNotNull(), repeated_tags())).alias("cust_tags"),
+        "group_uuid",
         empty_if_null("g_tags").alias("group_tags"),
     )
 

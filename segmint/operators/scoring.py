@@ -142,32 +142,66 @@ def apply_thresholds(long_scores: DataFrame, tag_rules: DataFrame) -> DataFrame:
     ).select(*[c for c in long_scores.columns], "threshold")
 
 
-def tag_counts(passing: DataFrame) -> DataFrame:
-    """Passing rows counted per customer, date and tag.
+def thresholds(tag_rules: DataFrame) -> dict[str, list[tuple[int, int]]]:
+    """For each tag with a usable rule: its distinct thresholds, and how many rules set each.
 
-    The partial aggregation collapses a hot customer id (such as a
-    placeholder id holding a tenth of all rows) before the shuffle, so no
-    single task receives its raw rows.
+    Rules are configuration: what is fetched has one row for each tag and distinct threshold.
     """
-    return passing.groupBy(*CUSTOMER_KEYS, "tag_name").agg(F.count(F.lit(1)).alias("n"))
+    found: dict[str, list[tuple[int, int]]] = {}
+    usable = usable_rules(tag_rules).filter(F.col("tag_name").isin(SCORE_NAMES))
+    for row in usable.groupBy("tag_name", "threshold").count().sort("tag_name", "threshold").collect():
+        found.setdefault(row["tag_name"], []).append((row["threshold"], row["count"]))
+    return found
 
 
-def collect_tags(counts: DataFrame) -> DataFrame:
-    """Daily tag snapshot: one sorted tag array per customer and date, repeats kept.
+def tag_sums(feed: DataFrame, tag_rules: DataFrame) -> DataFrame:
+    """How often each customer passes each tag on each date: one bigint column for every tag.
 
-    Built from per-tag counts, so each group gathers at most one entry per
-    tag name, however many rows the customer has.
+    A single aggregation that combines before its shuffle, so a hot customer id
+    (such as a placeholder id holding a tenth of all rows) arrives as one row from
+    each task, and no feed row is taken apart into a row for each tag.
     """
-    grouped = counts.groupBy(*CUSTOMER_KEYS).agg(
-        F.array_sort(F.collect_list(F.struct("tag_name", "n"))).alias("tag_counts")
-    )
-    expanded = F.flatten(
-        F.transform("tag_counts", lambda e: F.array_repeat(e["tag_name"], e["n"].cast("int")))
+    limits = thresholds(tag_rules)
+
+    def passes(tag: str) -> Column:
+        times = [F.when(F.col(tag) >= limit, F.lit(n)).otherwise(F.lit(0)) for limit, n in limits.get(tag, [])]
+        return sum(times[1:], times[0]) if times else F.lit(0)
+
+    return score_features(feed).groupBy(*CUSTOMER_KEYS).agg(*[F.sum(passes(t)).alias(t) for t in SCORE_NAMES])
+
+
+def add_tag_sums(sums: DataFrame) -> DataFrame:
+    """Add up ``tag_sums`` of several parts of the feed."""
+    return sums.groupBy(*CUSTOMER_KEYS).agg(*[F.sum(t).alias(t) for t in SCORE_NAMES])
+
+
+def tag_counts(sums: DataFrame) -> DataFrame:
+    """The stored form of the daily tag snapshot: ``tag_counts``, one ``(tag_name, n)`` for each tag held.
+
+    Its length is bounded by the number of tags, however many rows a customer
+    has. Entries are sorted by name; customers that pass no tag have no row.
+    """
+    held = F.filter(
+        F.array(*[F.struct(F.lit(t).alias("tag_name"), F.col(t).alias("n")) for t in sorted(SCORE_NAMES)]), lambda e: e["n"] > 0
     )
-    return grouped.select(*CUSTOMER_KEYS, expanded.alias("tags"))
+    return sums.select(*CUSTOMER_KEYS, held.alias("tag_counts")).filter(F.size("tag_counts") > 0)
+
+
+def count_tags(feed: DataFrame, tag_rules: DataFrame) -> DataFrame:
+    """Feed rows to ``(exec_date, cust_uuid, tag_counts)``."""
+    return tag_counts(tag_sums(feed, tag_rules))
+
+
+def one_row_per_tag(counted: DataFrame) -> DataFrame:
+    """``(exec_date, cust_uuid, tag_name, n)`` from ``tag_counts``."""
+    return counted.select(*CUSTOMER_KEYS, F.inline("tag_counts"))
+
+
+def repeated_tags(counts: Column | str = "tag_counts") -> Column:
+    """Tag names in order, each as often as it was passed."""
+    return F.flatten(F.transform(counts, lambda e: F.array_repeat(e["tag_name"], e["n"].cast("int"))))
 
 
 def customer_tags_from_feed(feed: DataFrame, tag_rules: DataFrame) -> DataFrame:
-    """Feed rows to the daily tag snapshot ``(exec_date, cust_uuid, tags)``."""
-    passing = apply_thresholds(unpivot_scores(score_features(feed)), tag_rules)
-    return collect_tags(tag_counts(passing))
+    """Feed rows to ``(exec_date, cust_uuid, tags)``: a sorted tag array for each customer and date, repeats kept."""
+    return count_tags(feed, tag_rules).select(*CUSTOMER_KEYS, repeated_tags().alias("tags"))

@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from segmint.functions.columns import local_minute_key, run_stamp
-from segmint.operators import access, catalog
+from segmint.operators import access, catalog, matching
 from segmint.operators.catalog import CATALOG_COLUMNS, CATALOG_SCHEMA, CHANGE_LOG_SCHEMA, DuplicateUploadKeyError
 from segmint.plans.defaults import GROUP_BUCKET, REPORT_DATE, RUN_TIME, UPLOAD_TIME
+from segmint.plans.tagging import stored_counts
 from segmint.sources.store import VersionedTable, new_run_dir
 from segmint.sources.tables import read_table
 
@@ -242,17 +243,16 @@ def upload_assignment_impact(
     spark: SparkSession, data_dir: str, exec_date: str = REPORT_DATE, upload_time: datetime = UPLOAD_TIME
 ) -> DataFrame:
     """How one upload would move the date's customers between segments (nothing written)."""
-    from segmint.plans.tagging import assignments_for
-
     groups = read_table(spark, data_dir, "group_catalog")
     upload = upload_rows(read_table(spark, data_dir, "group_uploads"), upload_time)
     if catalog.has_duplicate_keys(upload):
         raise DuplicateUploadKeyError("the upload repeats a group_uuid")
     refreshed = catalog.merge_changes(groups, upload, "all_changed")
-    old = assignments_for(spark, data_dir, exec_date, groups).select(
+    counted = stored_counts(spark, data_dir, exec_date)
+    old = matching.assign_groups(counted, groups).select(
         "exec_date", "cust_uuid", F.col("group_uuid").alias("old_group")
     )
-    new = assignments_for(spark, data_dir, exec_date, refreshed).select(
+    new = matching.assign_groups(counted, refreshed).select(
         F.col("exec_date").alias("n_date"), F.col("cust_uuid").alias("n_cust"), F.col("group_uuid").alias("new_group")
     )
     moved = old.join(

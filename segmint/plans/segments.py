@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from segmint.operators import analytics, matching, scoring
 from segmint.plans.defaults import REPORT_DATE
-from segmint.plans.tagging import _feed, _groups, assignments_for, tags_for
+from segmint.plans.tagging import _feed, _groups, assignments_for, counts_for, tags_for
 from segmint.sources.tables import read_table
 
 
@@ -15,10 +15,8 @@ def _steps(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.date_steps(_feed(spark, data_dir).select(F.col("feed_date").alias("exec_date")))
 
 
-def _tag_counts(spark: SparkSession, data_dir: str, exec_date: str | None = None, rules: DataFrame | None = None) -> DataFrame:
-    rules = rules if rules is not None else read_table(spark, data_dir, "tag_rules")
-    scores = scoring.unpivot_scores(scoring.score_features(_feed(spark, data_dir, exec_date)))
-    return scoring.tag_counts(scoring.apply_thresholds(scores, rules))
+def _tag_counts(spark: SparkSession, data_dir: str, exec_date: str | None = None) -> DataFrame:
+    return scoring.one_row_per_tag(counts_for(spark, data_dir, exec_date))
 
 
 def segment_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,8 +51,7 @@ def customer_tag_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def optout_conflicts(spark: SparkSession, data_dir: str, exec_date: str = REPORT_DATE) -> DataFrame:
     """Assigned customers of one date carrying an opt-out or blacklist tag."""
-    cust = tags_for(spark, data_dir, exec_date)
-    return analytics.optout_conflicts(assignments_for(spark, data_dir, exec_date), cust)
+    return analytics.optout_conflicts(assignments_for(spark, data_dir, exec_date))
 
 
 def group_reach(spark: SparkSession, data_dir: str, exec_date: str = REPORT_DATE) -> DataFrame:
@@ -62,10 +59,7 @@ def group_reach(spark: SparkSession, data_dir: str, exec_date: str = REPORT_DATE
     groups = _groups(spark, data_dir)
     cust = tags_for(spark, data_dir, exec_date)
     overlaps = matching.score_overlaps(cust, groups)
-    assigned = matching.best_group(cust, groups)
-    if groups.isEmpty():
-        assigned = assigned.limit(0)
-    return analytics.group_reach(groups, overlaps, assigned, exec_date)
+    return analytics.group_reach(groups, overlaps, matching.best_group(cust, groups), exec_date)
 
 
 def group_dead_tags(spark: SparkSession, data_dir: str, exec_date: str = REPORT_DATE) -> DataFrame:
@@ -84,19 +78,7 @@ def threshold_what_if(spark: SparkSession, data_dir: str, step: int = 100) -> Da
         F.when(F.col("tag_name").isin(scoring.PASSTHROUGH_TAGS), F.col("threshold") - F.lit(step))
         .otherwise(F.col("threshold")),
     )
-    both = rules.withColumn("rule_set", F.lit("current")).unionByName(
-        lowered.withColumn("rule_set", F.lit("proposed"))
-    )
-    scores = scoring.unpivot_scores(scoring.score_features(_feed(spark, data_dir)))
-    usable = both.filter((F.col("enabled") == F.lit(True)) & F.col("threshold").isNotNull()).select(
-        "tag_name", "threshold", "rule_set"
-    )
-    passing = scores.join(usable, "tag_name").filter(F.col("value") >= F.col("threshold"))
-    held = passing.select("exec_date", "cust_uuid", "tag_name", "rule_set").distinct()
-    return held.groupBy("exec_date", "tag_name").agg(
-        F.sum(F.when(F.col("rule_set") == "current", 1).otherwise(0)).cast("bigint").alias("current"),
-        F.sum(F.when(F.col("rule_set") == "proposed", 1).otherwise(0)).cast("bigint").alias("proposed"),
-    )
+    return analytics.tag_holders(scoring.score_features(_feed(spark, data_dir)), {"current": rules, "proposed": lowered})
 
 
 def flag_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,6 +45,11 @@ def passing_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def counts_for(spark: SparkSession, data_dir: str, exec_date: str | None = None) -> DataFrame:
+    """The daily tag snapshot in its stored form, with a count for each tag, as a lazy plan."""
+    return scoring.count_tags(_feed(spark, data_dir, exec_date), read_table(spark, data_dir, "tag_rules"))
+
+
 def tags_for(spark: SparkSession, data_dir: str, exec_date: str | None = None) -> DataFrame:
     """The daily tag snapshot, for one date or all dates, as a lazy plan."""
     return scoring.customer_tags_from_feed(
@@ -52,27 +57,22 @@ def tags_for(spark: SparkSession, data_dir: str, exec_date: str | None = None) -
     )
 
 
-SNAPSHOT_SCHEMA = T.StructType(
-    [T.StructField("cust_uuid", T.StringType()), T.StructField("tags", T.ArrayType(T.StringType()))]
-)
+def stored_counts(spark: SparkSession, data_dir: str, exec_date: str | None = None) -> DataFrame:
+    """``counts_for``, written one directory per date and read back."""
+    out = new_run_dir(spark, "customer_tags")
+    counted = counts_for(spark, data_dir, exec_date)
+    counted.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("exec_date").parquet(out)
+    return read_snapshot(spark, out, counted.drop("exec_date").schema)
 
 
 def customer_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily tag snapshots of every feed date, written one directory per date.
+    """Daily tag snapshots of every feed date: each customer's tags in order, repeats kept."""
+    return stored_counts(spark, data_dir).select("exec_date", "cust_uuid", scoring.repeated_tags().alias("tags"))
 
-    A single partitioned write replaces the snapshot of each date present;
-    the returned frame reads the written snapshots back.
-    """
-    out = new_run_dir(spark, "customer_tags")
-    (
-        tags_for(spark, data_dir)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("exec_date")
-        .parquet(out)
-    )
-    snap = read_snapshot(spark, out, SNAPSHOT_SCHEMA)
-    return snap.select("exec_date", "cust_uuid", "tags")
+
+def customer_tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily tag snapshots as one row for each customer and tag, so that no row grows with the feed."""
+    return scoring.one_row_per_tag(stored_counts(spark, data_dir)).withColumnRenamed("n", "occurrences")
 
 
 def _groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,12 +89,9 @@ def customer_group_overlaps(
 def assignments_for(
     spark: SparkSession, data_dir: str, exec_date: str | None, groups: DataFrame | None = None
 ) -> DataFrame:
-    """Best group per tagged customer; no rows at all when the catalog is empty."""
+    """Best group per tagged customer, with ``tag_counts``; no rows at all when the catalog is empty."""
     groups = groups if groups is not None else _groups(spark, data_dir)
-    cust = tags_for(spark, data_dir, exec_date)
-    if groups.isEmpty():
-        return matching.best_group(cust, groups).limit(0)
-    return matching.best_group(cust, groups)
+    return matching.assign_groups(counts_for(spark, data_dir, exec_date), groups)
 
 
 def best_group_assignments(
@@ -102,7 +99,7 @@ def best_group_assignments(
 ) -> DataFrame:
     """The best group of every tagged customer of one date, written as that date's assignments."""
     out = new_run_dir(spark, "assignments")
-    assignments_for(spark, data_dir, exec_date).drop("exec_date").write.mode("overwrite").parquet(
+    assignments_for(spark, data_dir, exec_date).drop("exec_date", "tag_counts").write.mode("overwrite").parquet(
         f"{out}/exec_date={exec_date}"
     )
     schema = T.StructType(
@@ -126,11 +123,7 @@ def assignment_audit(
     Returns the rows of this run; a rerun appends again.
     """
     groups = _groups(spark, data_dir)
-    cust = tags_for(spark, data_dir, exec_date)
-    if groups.isEmpty():
-        cust = cust.limit(0)
-    best = matching.best_group(cust, groups)
-    audit = matching.assignment_audit(best, cust, groups, run_stamp(run_time))
+    audit = matching.assignment_audit(assignments_for(spark, data_dir, exec_date, groups), groups, run_stamp(run_time))
     path = f"{log_dir or new_run_dir(spark, 'assignment_log')}/run_id={uuid.uuid4().hex}"
     append_log(audit, path)
     return spark.read.schema(audit.schema).parquet(path)
@@ -145,6 +138,6 @@ def preview_assignments(
     spark: SparkSession, data_dir: str, exec_date: str = REPORT_DATE, n: int = 10
 ) -> DataFrame:
     """The first ``n`` assignments of one date by customer id (NULL last): a top-k look."""
-    return assignments_for(spark, data_dir, exec_date).orderBy(
+    return assignments_for(spark, data_dir, exec_date).drop("tag_counts").orderBy(
         F.col("cust_uuid").asc_nulls_last()
     ).limit(n)

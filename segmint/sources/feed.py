@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from segmint.sources.csv_files import read_csv
+
 # Column names of the feed in file order, with their storage types.
 # 74 columns: the id, 45 text columns and 28 integer scores.
 FEED_LAYOUT: list[tuple[str, str]] = [
@@ -115,19 +117,12 @@ def landed_feed_schema() -> T.StructType:
     )
 
 
-def read_customer_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read feed CSV files by position with the fixed schema, skipping the header.
+def read_customer_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Feed rows of CSV files, by position with the fixed layout (see ``csv_files``).
 
-    A malformed row fails the read (``FAILFAST``); the schema is never inferred.
+    A line without exactly 74 fields, or with a score that isn't a whole number, fails the job that reads it.
     """
-    return spark.read.csv(
-        path,
-        schema=schema or feed_schema(),
-        header=True,
-        escape='"',
-        mode="FAILFAST",
-        enforceSchema=True,
-    )
+    return read_csv(spark, path, feed_schema())
 
 
 def read_landed_feed(spark: SparkSession, path: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from segmint.functions.columns import parse_tag_list
+from segmint.sources.csv_files import read_csv
 
 GROUP_CSV_SCHEMA = T.StructType(
     [
@@ -20,8 +21,5 @@ GROUP_CSV_SCHEMA = T.StructType(
 
 
 def read_group_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Uploaded group rows with ``tags`` parsed into an array; a malformed row fails the read."""
-    raw = spark.read.csv(
-        path, schema=GROUP_CSV_SCHEMA, header=True, escape='"', multiLine=True, mode="FAILFAST", enforceSchema=True
-    )
-    return raw.withColumn("tags", parse_tag_list("tags"))
+    """Uploaded group rows with ``tags`` parsed into an array; texts may hold line breaks, and a malformed row fails the read."""
+    return read_csv(spark, path, GROUP_CSV_SCHEMA, multiLine=True).withColumn("tags", parse_tag_list("tags"))

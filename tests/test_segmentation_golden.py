@@ -41,6 +41,7 @@ def _groups(spark):
 def test_tags_assignments_and_audit(spark):
     feed = feed_frame(spark, CUSTOMERS)
     tags = scoring.customer_tags_from_feed(feed, rules_frame(spark, RULES))
+    counted = scoring.count_tags(feed, rules_frame(spark, RULES))
     got_tags = {r["cust_uuid"]: r["tags"] for r in tags.collect()}
     assert got_tags == {
         "c1": ["I_VIP", "MY_FOODIE", "MY_NEWPARENT"],
@@ -50,11 +51,11 @@ def test_tags_assignments_and_audit(spark):
         "c6": ["MY_NEWPARENT"],
     }
     groups = _groups(spark)
-    best = matching.best_group(tags, groups)
+    best = matching.assign_groups(counted, groups)
     assert {r["cust_uuid"]: r["group_uuid"] for r in best.collect()} == {
         "c1": "g1", "c3": "", "c4": "g2", "c5": "g2", "c6": "g1"
     }
-    audit = matching.assignment_audit(best, tags, groups, "202401020030").collect()
+    audit = matching.assignment_audit(best, groups, "202401020030").collect()
     assert len(audit) == 5
     c3 = [r for r in audit if r["cust_uuid"] == "c3"][0]
     assert c3["group_tags"] == [] and c3["group_uuid"] == ""
@@ -72,6 +73,14 @@ def test_repeated_rows_and_rules_repeat_tags(spark):
     assert got[None] == ["MY_NEWPARENT", "MY_NEWPARENT", "P_CUBECARD_NA"]
 
 
+def test_an_id_of_very_many_rows_keeps_a_bounded_row(spark):
+    many = feed_frame(spark, [{"IDENTIFIER_ID": "0000", "MY_NEWPARENT": "true", "MY_FOODIE": 900}]).crossJoin(spark.range(200_000)).drop("id")
+    row = scoring.count_tags(many, rules_frame(spark, RULES)).collect()
+    assert [(e["tag_name"], e["n"]) for e in row[0]["tag_counts"]] == [
+        ("MY_FOODIE", 200_000), ("MY_NEWPARENT", 200_000), ("P_CUBECARD_NA", 200_000)
+    ]
+
+
 def test_zero_threshold_passes_zero_scores_and_unknown_rules_fail(spark):
     rows = [{"IDENTIFIER_ID": "c1", "MY_CVS": 0, "MY_3C": 999}]
     rules = [("MY_CVS", 0, True), ("MY_3C ", 1, True), ("i_salaryacct", 0, True), ("MY_GAMING", None, True)]

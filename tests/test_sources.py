@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from segmint.functions.columns import with_actor
 from segmint.operators.catalog import CATALOG_SCHEMA, write_back
+from segmint.sources.csv_files import write_csv
 from segmint.sources.feed import FEED_COLUMNS, read_customer_csv
 from segmint.sources.group_csv import read_group_csv
 from segmint.sources.store import VersionedTable, read_snapshot, replace_dates
@@ -16,10 +17,10 @@ from pyspark.sql import types as T
 def test_feed_csv_round_trip_binds_by_position(spark, sf0001, scratch_dir):
     feed = read_feed(spark, sf0001).select(*FEED_COLUMNS).limit(50)
     renamed = feed.toDF(*[f"c{i}" for i in range(len(FEED_COLUMNS))])
-    renamed.coalesce(1).write.option("header", True).option("escape", '"').csv(f"{scratch_dir}/feed")
+    write_csv(renamed, f"{scratch_dir}/feed")
     back = read_customer_csv(spark, f"{scratch_dir}/feed")
     assert back.columns == FEED_COLUMNS
-    assert back.count() == 50
+    assert sorted(map(str, back.collect())) == sorted(map(str, feed.collect()))
     assert dict(back.dtypes)["MY_FOODIE"] == "bigint"
 
 

@@ -34,9 +34,9 @@ def test_tag_stream_matches_batch_and_restart_is_a_no_op(spark, sf0001, scratch_
     rules = read_table(spark, sf0001, "tag_rules")
     groups = read_table(spark, sf0001, "group_catalog")
     feed_stream.run_tag_stream(spark, landing, rules, store, groups, files_per_batch=3)
-    before = spark.read.parquet(store.counts_path).inputFiles()
+    before = spark.read.parquet(store.sums_path).inputFiles()
     feed_stream.run_tag_stream(spark, landing, rules, store, groups, files_per_batch=3)
-    assert sorted(spark.read.parquet(store.counts_path).inputFiles()) == sorted(before)
+    assert sorted(spark.read.parquet(store.sums_path).inputFiles()) == sorted(before)
     batch = scoring.customer_tags_from_feed(read_feed(spark, sf0001), rules)
     cols = ["exec_date", "cust_uuid", "tags"]
     assert _rows(store.snapshots(), cols) == _rows(batch, cols)
