@@ -9,7 +9,7 @@ its final, pre-combined count.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from segmint.functions.columns import local_date_key
@@ -99,26 +99,37 @@ def uploader_of(log: DataFrame, bucket: str, name: str) -> str:
     return row["principal"] if row is not None else UNKNOWN_USER
 
 
+def owner_changes(log: DataFrame) -> DataFrame:
+    """Objects whose latest creator isn't their first, with how many principals created them.
+
+    Creates without a principal don't count; of creates at one moment the lowest principal does.
+    """
+    age = F.unix_micros("timestamp")
+    owners = creates(log).filter(_valid_principal()).groupBy("bucket", "object_name").agg(
+        F.min(F.struct(age.alias("age"), "principal"))["principal"].alias("first_principal"),
+        F.min(F.struct((-age).alias("age"), "principal"))["principal"].alias("last_principal"),
+        F.count_distinct("principal").alias("principals"),
+    )
+    return owners.filter(F.col("first_principal") != F.col("last_principal"))
+
+
 def attribute_versions(versions: DataFrame, log: DataFrame, bucket: str) -> DataFrame:
     """Uploader of each ``(upload_name, upload_time)``: the latest create at or before it.
 
-    The upload versions are a small broadcast side; the create entries keep
-    their own partitioning, so a hot object name causes no skewed shuffle.
+    Each create belongs to one version, the first at or after it, and combines
+    with the others of that version before any shuffle; a version without a create of its own
+    takes the one before it. So a hot object costs no more than its log entries.
     """
     v = versions.select("upload_name", "upload_time").distinct()
-    c = creates(log).filter((F.col("bucket") == F.lit(bucket)) & _valid_principal())
-    joined = c.join(
-        v, (c["object_name"] == v["upload_name"]) & (c["timestamp"] <= v["upload_time"]), "inner"
-    )
-    latest = joined.groupBy("upload_name", "upload_time").agg(
-        F.min(F.struct((-F.unix_micros("timestamp")).alias("neg_ts"), F.col("principal"))).alias("pick")
-    )
-    out = versions.select("upload_name", "upload_time").distinct().join(
-        latest, ["upload_name", "upload_time"], "left"
-    )
-    return out.select(
-        "upload_name", "upload_time",
-        F.coalesce(F.col("pick.principal"), F.lit(UNKNOWN_USER)).alias("principal"),
+    times = v.groupBy(F.col("upload_name").alias("object_name")).agg(F.collect_list("upload_time").alias("times"))
+    c = creates(log).filter((F.col("bucket") == F.lit(bucket)) & _valid_principal()).join(times, "object_name")
+    latest = c.groupBy(
+        F.col("object_name").alias("upload_name"), F.array_min(F.filter("times", lambda t: t >= F.col("timestamp"))).alias("upload_time")
+    ).agg(F.min(F.struct((-F.unix_micros("timestamp")).alias("age"), "principal")).alias("pick"))
+    so_far = Window.partitionBy("upload_name").orderBy("upload_time").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    found = F.last("pick.principal", ignorenulls=True).over(so_far)
+    return v.join(latest, ["upload_name", "upload_time"], "left").select(
+        "upload_name", "upload_time", F.coalesce(found, F.lit(UNKNOWN_USER)).alias("principal")
     )
 
 

@@ -258,3 +258,70 @@ def catalog_tag_check(groups: DataFrame) -> DataFrame:
         F.coalesce(unknown, F.lit(0)).cast("bigint").alias("unknown"),
         repeated.cast("bigint").alias("repeated"),
     )
+
+
+def segment_history(assigned: DataFrame, feed_dates: DataFrame) -> DataFrame:
+    """Each customer's segments as periods: unbroken runs of successive feed dates in one group.
+
+    ``feed_dates`` has one column ``exec_date``; its distinct values are numbered (a few hundred
+    a year). Within a customer and group, the number of a date less its rank stays the
+    same as long as no feed date is skipped, so it names the run.
+    """
+    every = Window.orderBy("exec_date")
+    numbered = feed_dates.distinct().select(
+        "exec_date", F.row_number().over(every).alias("number"), F.lead("exec_date").over(every).isNull().alias("is_last")
+    )
+    rank = F.row_number().over(Window.partitionBy("cust_uuid", "group_uuid").orderBy("exec_date"))
+    runs = assigned.filter(F.col("cust_uuid").isNotNull()).join(numbered, "exec_date").withColumn("run", F.col("number") - rank)
+    return runs.groupBy("cust_uuid", "group_uuid", "run").agg(
+        F.min("exec_date").alias("from_date"), F.max("exec_date").alias("to_date"), F.count("*").alias("dates"), F.max("is_last").alias("is_current")
+    ).drop("run")
+
+
+def segment_profile(assigned: DataFrame) -> DataFrame:
+    """How much more often the members of each segment hold a tag than customers overall.
+
+    Customers are counted once for each tag they hold and once for themselves (a NULL tag);
+    the totals come from these counts, which have at most one row for each date, segment and tag.
+    """
+    counts = assigned.select(
+        "exec_date", "group_uuid", F.explode(F.concat(F.col("tag_counts.tag_name"), F.array(F.lit(None).cast("string")))).alias("tag_name")
+    ).groupBy("exec_date", "group_uuid", "tag_name").agg(F.count("*").alias("holders"))
+
+    own = F.when(F.col("tag_name").isNull(), F.col("holders"))
+    share = F.col("holders") / F.max(own).over(Window.partitionBy("exec_date", "group_uuid"))
+    overall = F.sum("holders").over(Window.partitionBy("exec_date", "tag_name")) / F.sum(own).over(Window.partitionBy("exec_date"))
+    return (
+        counts.select("*", share.alias("share"), overall.alias("overall_share")).withColumn("lift", F.col("share") / F.col("overall_share"))
+        .filter(F.col("tag_name").isNotNull())
+    )
+
+
+def contact_list(assigned: DataFrame, opted_out: DataFrame, groups: DataFrame) -> DataFrame:
+    """Assigned customers with their group's marketing copy, without those in ``opted_out`` (``cust_uuid``).
+
+    Groups whose copy is NULL or white space have nobody to contact; of a repeated
+    group the lowest text counts. A NULL customer id can't be contacted.
+    """
+    copy = groups.filter(F.length(trim_unicode("marketing_copy")) > 0).filter("group_uuid != ''").groupBy("group_uuid").agg(
+        F.min("marketing_copy").alias("marketing_copy")
+    )
+    return assigned.filter(F.col("cust_uuid").isNotNull()).join(opted_out, "cust_uuid", "left_anti").join(copy, "group_uuid").select(
+        "exec_date", "cust_uuid", "group_uuid", "marketing_copy"
+    )
+
+
+def assignment_moves(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Customers whose group differs between two sets of assignments, by the groups they moved between.
+
+    ``was_tagged`` is false for those without an assignment before. A NULL id is one customer.
+    """
+    sides = before.select("exec_date", "cust_uuid", F.col("group_uuid").alias("old"), F.lit(None).cast("string").alias("new"), F.lit(True).alias("is_old")).unionByName(
+        after.select("exec_date", "cust_uuid", F.lit(None).cast("string").alias("old"), F.col("group_uuid").alias("new"), F.lit(False).alias("is_old"))
+    )
+    both = sides.groupBy("exec_date", "cust_uuid").agg(
+        F.max("is_old").alias("was_tagged"), F.max("old").alias("on_time_group"), F.max("new").alias("final_group")
+    )
+    return both.filter(~F.col("was_tagged") | ~F.col("on_time_group").eqNullSafe(F.col("final_group"))).groupBy(
+        "exec_date", "was_tagged", "on_time_group", "final_group"
+    ).agg(F.count("*").alias("customers"))

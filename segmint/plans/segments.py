@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from segmint.functions.columns import local_date_key
 from segmint.operators import analytics, matching, scoring
 from segmint.plans.defaults import REPORT_DATE
 from segmint.plans.tagging import _feed, _groups, assignments_for, counts_for, tags_for
+from segmint.sources.store import new_run_dir
 from segmint.sources.tables import read_table
 
 
@@ -81,6 +83,47 @@ def threshold_what_if(spark: SparkSession, data_dir: str, step: int = 100) -> Da
     return analytics.tag_holders(scoring.score_features(_feed(spark, data_dir)), {"current": rules, "proposed": lowered})
 
 
+def customer_segment_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's segments over time as periods, with the current one marked."""
+    dates = _feed(spark, data_dir).select(F.col("feed_date").alias("exec_date"))
+    return analytics.segment_history(assignments_for(spark, data_dir, None), dates)
+
+
+def segment_profile(spark: SparkSession, data_dir: str, exec_date: str = REPORT_DATE) -> DataFrame:
+    """Which tags the members of each segment hold more often than customers overall, on one date."""
+    return analytics.segment_profile(assignments_for(spark, data_dir, exec_date))
+
+
+def campaign_contact_list(spark: SparkSession, data_dir: str, exec_date: str = REPORT_DATE) -> DataFrame:
+    """Whom to contact with which copy on one date.
+
+    Opt-outs are read from the feed's own flags, so that no tag rule can put an
+    opted-out customer on the list.
+    """
+    scores = scoring.score_features(_feed(spark, data_dir, exec_date))
+    opted_out = scores.filter(F.greatest(*analytics.OPT_OUT_TAGS) > 0).select("cust_uuid").distinct()
+    return analytics.contact_list(assignments_for(spark, data_dir, exec_date), opted_out, _groups(spark, data_dir))
+
+
+def late_file_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late files change the segments of their dates, to decide which dates need another run.
+
+    The feed is read once: rows are counted apart by whether they were late, and the counts
+    are then added up to the tags of each date without and with its late rows.
+    """
+    late = local_date_key("landed_at") > F.col("feed_date")
+    apart = _feed(spark, data_dir).withColumn("feed_date", F.concat("feed_date", F.when(late, F.lit("+")).otherwise(F.lit(""))))
+    path = f"{new_run_dir(spark, 'late_files')}/tag_sums"
+    scoring.tag_sums(apart, read_table(spark, data_dir, "tag_rules")).write.parquet(path)
+    sums = spark.read.parquet(path).withColumn("late", F.endswith("exec_date", F.lit("+"))).withColumn("exec_date", F.rtrim("exec_date", F.lit("+")))
+    of_late_dates = sums.join(sums.filter("late").select("exec_date").distinct(), "exec_date", "left_semi")
+
+    def assigned(some: DataFrame) -> DataFrame:
+        return matching.assign_groups(scoring.tag_counts(scoring.add_tag_sums(some)), _groups(spark, data_dir))
+
+    return analytics.assignment_moves(assigned(of_late_dates.filter("NOT late")), assigned(of_late_dates))
+
+
 def flag_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw spellings of every flag column, their row counts and how they parse."""
     return analytics.flag_value_profile(_feed(spark, data_dir), scoring.FLAG_COLUMNS)
