@@ -200,3 +200,16 @@ def generate_text(
             yield out
 
     return df.mapInPandas(call_batches, out_schema)
+
+
+def answer_requests(
+    requests: DataFrame, model_factory: ModelFactory, config: GenerationConfig = GenerationConfig(), model_tasks: int = 8
+) -> DataFrame:
+    """``(request, response, error)`` for each distinct request, so that equal ones are asked once and answered alike.
+
+    ``error`` is why an invalid request was not asked, or what the model raised. The model is called in
+    ``model_tasks`` tasks, however small the table. Write the result before joining it back to the requests.
+    """
+    checked = request_check(requests.select("request").distinct()).repartition(model_tasks)
+    answered = generate_text(checked, "user_text", "response", model_factory, config, when_col="valid", error_col="model_error")
+    return answered.select("request", "response", F.coalesce("reason", "model_error").alias("error"))

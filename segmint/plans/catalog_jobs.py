@@ -10,6 +10,7 @@ before anything is written.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -18,11 +19,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from segmint.functions.columns import local_minute_key, run_stamp
+from segmint.functions.columns import run_stamp
 from segmint.operators import access, catalog, matching
-from segmint.operators.catalog import CATALOG_COLUMNS, CATALOG_SCHEMA, CHANGE_LOG_SCHEMA, DuplicateUploadKeyError
+from segmint.operators.catalog import CATALOG_COLUMNS, CATALOG_SCHEMA, CHANGE_LOG_SCHEMA, KEY, DuplicateUploadKeyError
+from segmint.operators.generation import ModelFactory
+from segmint.plans.copywriting import write_copy
 from segmint.plans.defaults import GROUP_BUCKET, REPORT_DATE, RUN_TIME, UPLOAD_TIME
 from segmint.plans.tagging import stored_counts
+from segmint.sources.group_csv import read_group_csv
 from segmint.sources.store import VersionedTable, new_run_dir
 from segmint.sources.tables import read_table
 
@@ -152,6 +156,63 @@ def upload_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.duplicate_keys(read_table(spark, data_dir, "group_uploads"))
 
 
+def apply_null_edits(
+    spark: SparkSession, data_dir: str, upload_time: datetime = UPLOAD_TIME, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Text cells that one upload clears or fills for the first time, which a refresh leaves alone.
+
+    Refreshes the catalog, logs these edits and writes a further version with
+    them applied; then the matched groups' texts are the upload's. An
+    upload that repeats a key is rejected: nothing is written and no rows return.
+    """
+    columns = (KEY, "column_name", "previous_value", "new_value")
+    try:
+        store, refreshed, upload, executor = _refresh_one(spark, data_dir, "all_changed", upload_time, run_time)
+    except DuplicateUploadKeyError:
+        return spark.createDataFrame([], CHANGE_LOG_SCHEMA).select(*columns)
+    changes = catalog.diff_cells(refreshed, upload, executor, run_stamp(run_time), null_safe=True)
+    edits = changes.filter(F.col("previous_value").isNull() != F.col("new_value").isNull())
+    path = f"{store.root}/null_edits"
+    edits.write.mode("append").parquet(path)
+    store.catalog.write(catalog.merge_changes(refreshed, upload, null_safe=True))
+    return spark.read.schema(CHANGE_LOG_SCHEMA).parquet(path).select(*columns)
+
+
+@dataclass(frozen=True)
+class UploadedFile:
+    """One uploaded group CSV: the object's name, when it was created, and where its text lies."""
+
+    name: str
+    time: datetime
+    path: str
+
+
+def run_catalog_cycle(
+    store: CatalogStore, uploads: list[UploadedFile], log: DataFrame, copy_times: list[datetime], model_factory: ModelFactory
+) -> DataFrame:
+    """Apply uploads and write marketing copy on one shared catalog, in the order of their times.
+
+    Each job works on the version that the last one left, whichever kind it was, so copy is written for the uploaded
+    tags and stays until a later upload brings another. At one moment, uploads come before copy, in order of their names. An upload
+    that repeats a group is passed over before anything is written. Changes are logged with who uploaded that version of the file.
+    """
+    spark = store.spark
+    versions = spark.createDataFrame([(u.name, u.time) for u in uploads], "upload_name string, upload_time timestamp")
+    uploaders = {(r["upload_name"], r["upload_time"].astimezone()): r["principal"]
+                 for r in access.attribute_versions(versions, log, GROUP_BUCKET).collect()}
+    jobs = [(u.time, 0, u.name, u) for u in uploads] + [(time, 1, "", None) for time in copy_times]
+    for time, _, name, upload in sorted(jobs, key=lambda job: job[:3]):
+        if upload is None:
+            answers = f"{store.root}/answers/{run_stamp(time)}-{uuid.uuid4().hex}"
+            write_copy(store.catalog, store.catalog.read(), answers, model_factory)
+            continue
+        try:
+            refresh(store, read_group_csv(spark, upload.path), uploaders[name, time], run_stamp(time))
+        except DuplicateUploadKeyError:
+            continue
+    return store.catalog.read()
+
+
 HISTORY_LOG_SCHEMA = T.StructType(
     [T.StructField("upload_time", T.TimestampType())] + list(CHANGE_LOG_SCHEMA.fields)
 )
@@ -187,7 +248,7 @@ def replay_uploads(spark: SparkSession, store: CatalogStore, uploads: DataFrame,
         parsed = catalog.parse_group_upload(rows).select(*CATALOG_COLUMNS)
         if catalog.has_duplicate_keys(parsed):
             continue
-        stamp = spark.range(1).select(local_minute_key(F.lit(v["upload_time"])).alias("s")).first()["s"]
+        stamp = run_stamp(v["upload_time"].astimezone())
         refresh(store, parsed, executors[(v["upload_name"], v["upload_time"])], stamp,
                 extra={"upload_time": v["upload_time"]})
     return store
