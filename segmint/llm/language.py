@@ -8,36 +8,36 @@ and so on down to single characters.
 
 from __future__ import annotations
 
-import re
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
-# The model is learned from about this many labelled texts, dealt evenly to the languages and chosen by a
-# hash of id and content; each language gets this many at least, or all it has...
-SAMPLE_TEXTS = 8_000
-LEAST_TEXTS = 1_000
-# ...and keeps this many words, and n-grams of each length, at most.
-MOST_ENTRIES = 50_000
+# The model is learned from about this many different labelled texts, dealt evenly to the languages and chosen
+# by a hash of the text; each language gets this many at least, or all it has. All their words are used.
+SAMPLE_TEXTS = 2_000
+LEAST_TEXTS = 500
 # A worker forgets the words it has met beyond this many.
 MOST_KNOWN = 200_000
 LONGEST_GRAM = 5
 
-_LETTERS = re.compile(r"[^\W\d_]+")
+_LETTERS = regex.compile(r"\p{L}+")
 
 
 @dataclass
 class Model:
-    """Log frequencies by language of words (length 0) and of n-grams by length."""
+    """Log frequencies by language of words (length 0) and of n-grams by length: each entry's row in the values of its length."""
 
     languages: list[str]
-    tables: dict[int, dict[str, np.ndarray]]
+    tables: dict[int, dict[str, int]]
+    values: dict[int, np.ndarray]
     # Words met so far, as rows of their scores.
     rows: dict[str, int] = field(default_factory=dict, repr=False)
     scores: np.ndarray | None = field(default=None, repr=False)
@@ -53,7 +53,7 @@ class Model:
             if number is None:
                 number = self.rows[word] = len(self.rows)
                 known = self.tables[0].get(word)
-                new.append(self._by_grams(word) if known is None else known)
+                new.append(self._by_grams(word) if known is None else self.values[0][known])
             numbers.append(number)
         if new:
             first = len(self.rows) - len(new)
@@ -70,7 +70,7 @@ class Model:
             found = Counter(g for g in (marked[i : i + n] for i in range(len(marked) - n + 1)) if g in table)
             if found:
                 times = np.fromiter(found.values(), np.float64, len(found))
-                return times @ np.array([table[g] for g in found]) / times.sum()
+                return times @ self.values[n][[table[g] for g in found]] / times.sum()
         return np.zeros(len(self.languages))
 
     def predict(self, text: str | None) -> tuple[str, float]:
@@ -92,32 +92,43 @@ class Model:
 def learn(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> Model:
     """Fit a model to ``text`` and ``lang``; rows that lack either are left out.
 
-    Each row is used if a hash of ``doc_id`` and text falls under the share
-    that its language may have of ``sample_texts``, so a rare language is learned
-    however large the others are, and copies of one text are no more likely to
-    be used together than others.
+    A text is used if its hash falls under the share that its language may have
+    of ``sample_texts``, so a rare language is learned however large the others are. Copies of a text count once.
     """
     usable = labelled.where("text IS NOT NULL AND lang IS NOT NULL")
     sizes = {row["lang"]: row["count"] for row in usable.groupBy("lang").count().collect()}
     if not sizes:
-        return Model([], {})
+        return Model([], {}, {})
     most = _most_texts(list(sizes.values()), sample_texts)
     limits = [F.lit(x) for lang, n in sizes.items() for x in (lang, int(min(most / n, 1.0) * (1 << 40)))]
-    drawn = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 40))
-    sample = usable.where(drawn < F.create_map(*limits)[F.col("lang")].cast("long")).select("text", "lang")
-    words = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}]+"), F.lit(0)))
-    counts = sample.select("lang", words.alias("word")).groupBy("lang", "word").count().collect()
-    languages = sorted({row["lang"] for row in counts})
-    number = {lang: i for i, lang in enumerate(languages)}
-    totals: dict[int, dict[str, np.ndarray]] = {n: defaultdict(lambda: np.zeros(len(languages))) for n in range(LONGEST_GRAM + 1)}
-    for row in counts:
-        word, at, n_times = row["word"], number[row["lang"]], row["count"]
-        totals[0][word][at] += n_times
-        marked = f" {word} "
-        for n in range(1, LONGEST_GRAM + 1):
-            for i in range(len(marked) - n + 1):
-                totals[n][marked[i : i + n]][at] += n_times
-    return Model(languages, {n: _log_frequencies(table, len(languages)) for n, table in totals.items()})
+    drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 40))
+    sample = usable.where(drawn < F.create_map(*limits)[F.col("lang")].cast("long")).select("lang", "text").distinct()
+    words = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0)))
+    counts = sample.select("lang", words.alias("entry")).groupBy("lang", "entry").count()
+    marked, length = F.concat(F.lit(" "), "entry", F.lit(" ")), F.length("entry") + 2
+    grams = F.flatten(F.array(*[
+        F.when(length >= n, F.transform(F.sequence(F.lit(1), length - n + 1), lambda i, n=n: F.struct(F.lit(n).alias("n"), F.substring(marked, i, F.lit(n)).alias("entry"))))
+        .otherwise(F.array())
+        for n in range(1, LONGEST_GRAM + 1)
+    ]))
+    parts = counts.select("lang", "count", F.explode(grams).alias("g")).groupBy("lang", "g.n", "g.entry").agg(F.sum("count").alias("count"))
+    found = counts.select("lang", F.lit(0).alias("n"), "entry", "count").unionByName(parts).toArrow()
+    return _fitted(found)
+
+
+def _fitted(counts: pa.Table) -> Model:
+    """The model of counts by ``lang``, length ``n`` and ``entry``."""
+    languages = sorted(set(counts["lang"].to_pylist()))
+    tables, values = {}, {}
+    for n in range(LONGEST_GRAM + 1):
+        own = counts.filter(pc.equal(counts["n"], n))
+        entries = own["entry"].combine_chunks().dictionary_encode()
+        times = np.zeros((len(entries.dictionary), len(languages)))
+        of = pc.index_in(own["lang"], pa.array(languages)).to_numpy()
+        times[entries.indices.to_numpy(), of] = own["count"].to_numpy()
+        tables[n] = {entry: i for i, entry in enumerate(entries.dictionary.to_pylist())}
+        values[n] = np.log((times + 0.5) / (times.sum(axis=0) + 0.5 * len(times) + 1))
+    return Model(languages, tables, values)
 
 
 def _most_texts(sizes: list[int], total: int) -> float:
@@ -131,16 +142,6 @@ def _most_texts(sizes: list[int], total: int) -> float:
     return max(sizes)
 
 
-def _log_frequencies(table: dict[str, np.ndarray], languages: int) -> dict[str, np.ndarray]:
-    sums = sum(table.values(), np.zeros(languages))
-    # Entries seen once tell more about chance than about a language.
-    told = [e for e, n in table.items() if len(table) < 1000 or n.sum() > 1]
-    # By their largest share of a language, so that a language with much text leaves room for the others.
-    share = {e: (table[e] / np.maximum(sums, 1)).max() for e in told}
-    kept = sorted(told, key=lambda entry: (-share[entry], entry))[:MOST_ENTRIES]
-    return {e: np.log((table[e] + 0.5) / (sums + 0.5 * len(table) + 1)) for e in kept}
-
-
 def identify(docs: DataFrame, model: Model) -> DataFrame:
     """``doc_id``, ``lang_pred`` and ``score`` of every whole text.
 

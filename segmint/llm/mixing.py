@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from segmint.llm.store import stored
+
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -36,6 +38,8 @@ def with_copies(
     targets = source_targets(
         sized.groupBy("source").agg(F.sum("_size").alias("size")), weights, total_share, most_repeats
     ).select(F.col("source").alias("_of"), F.col("size").alias("_source_size"), F.col("target").alias("_target"))
+    # Stored, so that Spark knows its size: as small as it is, it goes to the documents, not they to it.
+    targets = stored(targets, "source-targets")
     rate = F.when(F.col("_source_size") > 0, F.col("_target") / F.col("_source_size")).otherwise(F.lit(0.0))
     drawn = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(1 << 52)) / F.lit(float(1 << 52))
     return (

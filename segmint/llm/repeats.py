@@ -106,12 +106,13 @@ def _dealt_runs(
     ids: np.ndarray, marks: np.ndarray, data: np.ndarray, ends: np.ndarray, window: int, digits: int
 ) -> Iterator[tuple[int, list[np.ndarray], bytes]]:
     """Runs of windows with the same least gram, by the partition of that gram."""
-    least = _least_grams(data, window)
+    least, gram = _least_grams(data, window)
     doc_starts = np.append(0, ends[:-1])
     valid = np.ones(len(least), dtype=bool)
     for end in ends[:-1]:
         valid[max(0, end - window + 1) : end] = False
-    new = np.append(True, least[1:] != least[:-1]) | np.append(True, ~valid[:-1])
+    # By the gram, not its place: text that repeats itself, such as a ruled line, stays in long runs.
+    new = np.append(True, gram[1:] != gram[:-1]) | np.append(True, ~valid[:-1])
     first = np.flatnonzero(new & valid)
     # A run ends where the next begins, or where its document has no further window.
     doc = np.searchsorted(ends, first, side="right")
@@ -121,12 +122,19 @@ def _dealt_runs(
     first, last, doc = (np.repeat(x, pieces) for x in (first, last, doc))
     first = first + step * LONGEST_RUN
     last = np.minimum(last, first + LONGEST_RUN)
-    gram = _gram_hashes(data, least[first])
+    gram = gram[first]
 
     # Of equal runs, the one in the smallest document stands for those in larger ones: it covers them.
     order, same = _equal_runs(data, first, last + window - 1, gram, ids[doc])
     first, last, doc, gram = first[order], last[order], doc[order], gram[order]
     covered = _covered(same, ids[doc])
+    # Back in the order of the text, neighbours that are both covered become one.
+    order = np.argsort(first)
+    first, last, doc, gram, covered = (x[order] for x in (first, last, doc, gram, covered))
+    more = np.append(False, covered[1:] & covered[:-1] & (first[1:] == last[:-1]) & (doc[1:] == doc[:-1]))[: len(first)]
+    heads = np.flatnonzero(~more)
+    last = last[np.append(heads[1:], len(first)) - 1] if len(heads) else last
+    first, doc, gram, covered = (x[heads] for x in (first, doc, gram, covered))
     digit = (gram % np.uint64(digits)).astype(np.int64)
     digit[covered] = np.arange(covered.sum()) % digits
 
@@ -145,7 +153,7 @@ def _dealt_runs(
 
 
 # How runs are written: documents' ids and marks; each run's document, place, windows and offset of the least gram.
-_TYPES = ("<i8", "<i4", "<i4", "<i8", "u1", "u1")
+_TYPES = ("<i8", "<i4", "<i4", "<i8", "<i8", "u1")
 
 
 def _to_bytes(parts: list[list[np.ndarray]]) -> bytes:
@@ -185,8 +193,8 @@ def _gram_hashes(data: np.ndarray, places: np.ndarray | slice = slice(None)) ->
     return words ^ (words >> np.uint64(29))
 
 
-def _least_grams(data: np.ndarray, window: int) -> np.ndarray:
-    """For each window, the place of its gram with the least hash, the first of equals."""
+def _least_grams(data: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each window, the place of its gram with the least hash, the first of equals, and that hash."""
     hashes = _gram_hashes(data)
     span = window - GRAM + 1
     n = len(data) - window + 1
@@ -199,7 +207,7 @@ def _least_grams(data: np.ndarray, window: int) -> np.ndarray:
         later = best[step:] < best[:-step]
         best, at = np.where(later, best[step:], best[:-step]), np.where(later, at[step:], at[:-step])
         reach += step
-    return at
+    return at, best
 
 
 def _equal_runs(
@@ -230,6 +238,12 @@ def repeated_runs(
     shared = np.zeros(len(ids), dtype=bool)
     shared[order] = _in_several(grams[order], ids[order])
     run = np.flatnonzero(shared)
+    # Equal runs of other documents are settled at once; what is left differs somewhere.
+    order, same = _equal_runs(data, starts[run], starts[run] + windows[run] + window - 1, grams[run], ids[run])
+    run = run[order]
+    covered = _covered(same, ids[run])
+    whole, run = run[covered], run[~covered]
+    out.append((ids[whole], marks[whole], places[whole], places[whole] + windows[whole] + window - 1))
     counts = windows[run]
     step = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
     run = np.repeat(run, counts)
@@ -261,12 +275,6 @@ def repeated_runs(
     return tuple(np.concatenate(x) for x in zip(*out))
 
 
-def _shared(runs: np.ndarray, grams: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    """Those of ``runs`` whose gram another document has too."""
-    runs = runs[np.lexsort((ids[runs], grams[runs]))]
-    return runs[_in_several(grams[runs], ids[runs])]
-
-
 def _covered(same: np.ndarray, ids: np.ndarray) -> np.ndarray:
     """Which of the ordered runs equal a run of a smaller document."""
     head = np.maximum.accumulate(np.where(same, 0, np.arange(len(same))))

@@ -8,15 +8,16 @@ lacks and joins the findings to all paths that ever held them.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from segmint.llm.store import stored
 
-RULES_VERSION = "2"
+RULES_VERSION = "3"
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 LEDGER = f"blob string, rules_version string, spans {SPANS}"
 
@@ -56,7 +57,15 @@ RULES = {
     "hex": _rule(r"[0-9a-f]{32,}"),
     "private_key": _rule(_PRIVATE_KEY, re.VERBOSE),
     "web_token": _rule(r"eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
-    "service_token": _rule(r"gh[pousr]_[A-Za-z0-9]{36,}|xox[abprs]-[A-Za-z0-9-]{10,}"),
+    "service_token": _rule(
+        r"gh[pousr]_[A-Za-z0-9]{36,}|xox[abprs]-[A-Za-z0-9-]{10,}|AIza[A-Za-z0-9_-]{35}|[rs]k_(?:live|test)_[A-Za-z0-9]{16,}"
+    ),
+    # Passwords with other characters than the first rule takes, up to the closing quote or a space.
+    "password": _rule(
+        r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*("[^"\r\n]{8,}"|'[^'\r\n]{8,}'|[^\s"'<>,;]{8,})""",
+        re.IGNORECASE, lambda m: re.search(r"[^\w+/.=-]", m[1].strip("\"'")) is not None,
+    ),
+    "url_password": _rule(r"(?<![A-Za-z0-9+.-])[A-Za-z][A-Za-z0-9+.-]*+://[^\s:/@]++:[^\s/@]++@"),
 }
 
 
@@ -107,19 +116,22 @@ def scan_versions(versions: DataFrame, ledger: DataFrame | None = None) -> tuple
 
 
 def redact(text: F.Column, spans: F.Column, mark: str = "[secret]") -> F.Column:
-    """``text`` with every span replaced by ``mark``; overlapping spans are replaced once."""
-    start = F.struct(F.lit("").alias("done"), F.lit(0).alias("at"))
-    return F.aggregate(
-        spans, start,
-        lambda acc, s: F.struct(
-            F.when(
-                s["start"] >= acc["at"],
-                F.concat(acc["done"], F.substring(text, acc["at"] + 1, s["start"] - acc["at"]), F.lit(mark)),
-            ).otherwise(acc["done"]).alias("done"),
-            F.greatest(s["end"], acc["at"]).alias("at"),
-        ),
-        lambda acc: F.concat(acc["done"], F.substring(text, acc["at"] + 1, F.length(text))),
-    )
+    """``text`` with every span replaced by ``mark``; overlapping spans are replaced once. Null if either is."""
+
+    @F.pandas_udf("string")
+    def replace(texts: pd.Series, found: pd.Series) -> pd.Series:
+        return pd.Series([None if t is None or s is None else _replaced(t, s, mark) for t, s in zip(texts, found)], dtype=object)
+
+    return replace(text, F.transform(spans, lambda s: F.array(s["start"], s["end"])))
+
+
+def _replaced(text: str, spans: Iterable[tuple[int, int]], mark: str) -> str:
+    pieces, at = [], 0
+    for start, end in spans:
+        if start >= at:
+            pieces += [text[at:start], mark]
+        at = max(at, end)
+    return "".join([*pieces, text[at:]])
 
 
 def without_secrets(docs: DataFrame) -> DataFrame:
@@ -127,7 +139,7 @@ def without_secrets(docs: DataFrame) -> DataFrame:
     findings, _ = scan_versions(docs.select(F.col("doc_id").alias("path"), "text"))
     found = findings.where(F.size("spans") > 0).select(F.col("blob").alias("_blob"), F.col("spans").alias("_spans")).dropDuplicates(["_blob"])
     joined = docs.withColumn("_blob", F.sha2("text", 256)).join(found.hint("shuffle_hash"), "_blob", "left")
-    cleaned = joined.withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(redact(F.col("text"), F.col("_spans"))))
+    cleaned = joined.withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(redact(F.when(F.col("_spans").isNotNull(), F.col("text")), F.col("_spans"))))
     if "n_chars" in docs.columns:
         cleaned = cleaned.withColumn("n_chars", F.when(F.col("_spans").isNull(), F.col("n_chars")).otherwise(F.length("text").cast(docs.schema["n_chars"].dataType)))
     return cleaned.select(*docs.columns)

@@ -25,8 +25,9 @@ from pyspark.sql import functions as F
 # Marks the cuts; a text that holds it is encoded in one go.
 _CUT = "\x00"
 _SPACE = r"\s\p{Z}\x0B\x1C-\x1F\x{85}"
-# ASCII punctuation but for the apostrophe, after a digit or a Latin letter.
-_MARK_AFTER_LETTER = r"([0-9A-Za-zÀ-ÖØ-öø-ɏ])([!-&(-/:-@\[-`{-~])"
+# ASCII punctuation but for the apostrophe, after a digit or a Latin letter. Not after İ, whose small form
+# ends in a combining dot that stays with the mark.
+_MARK_AFTER_LETTER = r"([0-9A-Za-zÀ-ÖØ-öø-įı-ɏ])([!-&(-/:-@\[-`{-~])"
 
 # A worker forgets its words when it holds this many words or token ids.
 MAX_WORDS = 400_000

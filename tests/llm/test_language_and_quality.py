@@ -34,20 +34,20 @@ def test_held_out_texts_are_identified(spark):
 
 
 def test_a_rare_language_is_learned_beside_a_large_one(spark, monkeypatch):
-    monkeypatch.setattr(language, "MOST_ENTRIES", 20)
+    monkeypatch.setattr(language, "LEAST_TEXTS", 10)
     rng = random.Random(7)
     texts = [" ".join(rng.choices(WORDS["en"], k=40)) for _ in range(1500)] + [" ".join(rng.choices(WORDS["de"], k=20)) for _ in range(5)]
     model = learn(documents(spark, texts, lang=["en"] * 1500 + ["de"] * 5), sample_texts=10)
     assert model.languages == ["de", "en"]
-    assert sum(word in model.tables[0] for word in map(str.lower, WORDS["de"])) >= 5
+    assert set(map(str.lower, WORDS["de"])) <= set(model.tables[0])
     assert model.predict("Wasser gehen machen")[0] == "de"
 
 
 def test_texts_without_letters_are_undetermined(spark):
     texts, langs = _texts(30, 3)
     model = learn(documents(spark, [*texts, None, "x"], lang=[*langs, "en", None]))
-    rows = {r["doc_id"]: r for r in identify(documents(spark, [*odd_texts(), "123 _ !"]), model).collect()}
-    assert {i for i, r in rows.items() if r["lang_pred"] == "und"} == {0, 1, 2, 10}
+    rows = {r["doc_id"]: r for r in identify(documents(spark, [*odd_texts(), "123 _ !", "½ ² Ⅳ"]), model).collect()}
+    assert {i for i, r in rows.items() if r["lang_pred"] == "und"} == {0, 1, 2, 10, 11}
     empty = learn(documents(spark, []))
     assert empty.predict("some words") == ("und", 0.0)
 

@@ -40,6 +40,14 @@ def test_removes_what_a_plain_search_removes(spark, monkeypatch, slice_bytes):
     assert [(r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])) for r in rows] == want
 
 
+def test_text_that_repeats_itself_stays_near_its_own_size():
+    import numpy as np
+
+    data = np.frombuffer(b"-" * 3_000_000 + b"ab" * 500_000, np.uint8)
+    runs = repeats._dealt_runs(np.array([1]), np.array([0]), data, np.array([len(data)]), repeats.WINDOW, 8)
+    assert sum(len(content) for *_, content in runs) < 1.5 * len(data)
+
+
 def test_odd_rows(spark):
     rows = {r["doc_id"]: r for r in repeats.remove_repeats(documents(spark, odd_texts())).collect()}
     assert rows[0]["n_bytes"] == 0 and rows[7]["n_removed"] == 0

@@ -2,10 +2,11 @@ from __future__ import annotations
 
 import random
 import string
+import time
 
 import pytest
 
-from segmint.llm.secrets import find_secrets, scan_versions, without_secrets
+from segmint.llm.secrets import _replaced, find_secrets, scan_versions, without_secrets
 from tests.llm.rows import documents, odd_texts
 
 # Made-up credentials in the shapes of real ones.
@@ -80,3 +81,22 @@ def test_secrets_leave_the_documents(spark):
     # Five hundred letters a are a run of hexadecimal digits.
     assert [rows[i]["text"] for i in range(1, len(texts))] == ["[secret]" if t == "a" * 500 else t for t in texts[1:]]
     assert without_secrets(documents(spark, [])).count() == 0
+
+
+def test_whole_passwords_and_keys_of_other_services_are_found():
+    # All made up for the test.
+    for text, secret in [
+        ('password = "abcd1234!xyz#Q"', "abcd1234!xyz#Q"), ("passwd: hunter2!hunter2?", "hunter2!hunter2?"),
+        ("see postgres://app:s3cr-t!@db.example/x", "s3cr-t!"), ("key AIza" + "Sy0_" * 8 + "abc.", "AIza" + "Sy0_" * 8 + "abc"),
+        ("use sk_live_" + "4eC39HqL" * 3, "sk_live_" + "4eC39HqL" * 3),
+    ]:
+        assert secret not in _replaced(text, [(s, e) for _, s, e in find_secrets(text)], "[secret]")
+    for clean in ["a token: caractéristique", "the password: something", "see https://a.example/x:y@z", "secret = été"]:
+        assert all(kind == "assign" for kind, *_ in find_secrets(clean))
+
+
+def test_very_many_secrets_take_seconds():
+    text = f"x token={HEX} " * 100_000
+    began = time.monotonic()
+    left = _replaced(text, [(s, e) for _, s, e in find_secrets(text)], "-")
+    assert left == "x - " * 100_000 and time.monotonic() - began < 20

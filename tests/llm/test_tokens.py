@@ -27,7 +27,7 @@ def _ids(name, text, end_id):
 
 @pytest.mark.parametrize("name", FILES)
 def test_ids_are_those_of_the_whole_text(spark, name):
-    texts = odd_texts() + ["a   b\n\n  c    d", "it's  'S\x1c!\x1c q", "ΑΣ Σ é", "<|endoftext|> end<|endoftext|>", "a, b.<|startoftext|>c <|EndOfText|> d", "nul\x00 and  nul", "é.b,,c ", "(a) [b]!?"]
+    texts = odd_texts() + ["a   b\n\n  c    d", "it's  'S\x1c!\x1c q", "ΑΣ Σ é", "<|endoftext|> end<|endoftext|>", "a, b.<|startoftext|>c <|EndOfText|> d", "nul\x00 and  nul", "é.b,,c ", "(a) [b]!?", "TÜRKİ. İ, xİ!y i̇.", "ĮI.ı,"]
     for row in encode_documents(documents(spark, texts), _path(name), 2).collect():
         assert np.frombuffer(row["ids"], "<u4").tolist() == _ids(name, texts[row["doc_id"]], 2)
 
