@@ -28,6 +28,8 @@ PACKED_SLICES = 4
 PARTITION_BYTES = 24_000_000
 # Longest run, in windows, so that a long stretch of one byte stays in small pieces.
 LONGEST_RUN = 200
+# Slots to which windows are dealt before they are sorted.
+SLOT_BITS = 22
 # In place of a gram's offset: the whole run is known to repeat an earlier document.
 COVERED = 255
 
@@ -243,13 +245,16 @@ def repeated_runs(
     run = run[order]
     covered = _covered(same, ids[run])
     whole, run = run[covered], run[~covered]
+    run = run[np.argsort(ids[run], kind="stable")]
     out.append((ids[whole], marks[whole], places[whole], places[whole] + windows[whole] + window - 1))
     counts = windows[run]
     step = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
     run = np.repeat(run, counts)
     at = starts[run] + step
-    group = np.zeros(len(at), dtype=np.int64)
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    kept = _perhaps_shared(padded, at, np.unique(ids, return_inverse=True)[1].astype(np.int32)[run], window)
+    run, at = run[kept], at[kept]
+    group = np.zeros(len(at), dtype=np.int64)
     for depth in range(0, window, 8):
         if not len(at):
             break
@@ -275,6 +280,27 @@ def repeated_runs(
     return tuple(np.concatenate(x) for x in zip(*out))
 
 
+def _perhaps_shared(padded: np.ndarray, at: np.ndarray, doc: np.ndarray, window: int) -> np.ndarray:
+    """The windows (at ``at``, by ascending ``doc``) that are worth sorting.
+
+    Windows go to slots by a hash of all their bytes, so equal ones meet. A slot whose first and last document are the
+    same has no window that another document shares. Each round deals the rest by other bits of the hash.
+    """
+    hashed = np.zeros(len(at), np.uint64)
+    for depth in (*range(0, window - 8, 8), window - 8):
+        hashed ^= np.ndarray(len(padded) - 7, "<u8", padded, 0, (1,))[at + depth]
+        hashed *= np.uint64(0x9E3779B97F4A7C15)
+        hashed ^= hashed >> np.uint64(32)
+    left = np.arange(len(at))
+    lowest, highest = np.empty(1 << SLOT_BITS, np.int32), np.empty(1 << SLOT_BITS, np.int32)
+    for shift in (0, 20, 40):
+        slot = (hashed[left] >> np.uint64(shift)) & np.uint64((1 << SLOT_BITS) - 1)
+        highest[slot] = doc[left]
+        lowest[slot[::-1]] = doc[left[::-1]]
+        left = left[lowest[slot] != highest[slot]]
+    return left
+
+
 def _covered(same: np.ndarray, ids: np.ndarray) -> np.ndarray:
     """Which of the ordered runs equal a run of a smaller document."""
     head = np.maximum.accumulate(np.where(same, 0, np.arange(len(same))))
