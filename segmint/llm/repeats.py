@@ -50,7 +50,7 @@ def covered_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import zstandard
 
-        pack = zstandard.ZstdCompressor(level=5).compress
+        pack = zstandard.ZstdCompressor(level=8).compress
         slices = _joined(batches)
         while several := list(islice(slices, PACKED_SLICES)):
             dealt: dict[int, list[tuple[list[np.ndarray], bytes]]] = {}
