@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 WINDOW = 50
-GRAM = 12
+GRAM = 10
 # Bytes of text that are cut into runs at once, slices whose runs are packed together, and run bytes
 # that a partition should get.
 SLICE_BYTES = 4_000_000
@@ -187,7 +187,7 @@ def _gram_hashes(data: np.ndarray, places: np.ndarray | slice = slice(None)) ->
     """A mixed hash of the ``GRAM`` bytes from each of ``places`` (those past the end are zero)."""
     padded = np.concatenate([data, np.zeros(GRAM, np.uint8)])
     words = np.ndarray(len(data), "<u8", padded, 0, (1,))[places].copy()
-    more = np.ndarray(len(data), "<u4", padded, 8, (1,))[places].astype("<u8")
+    more = np.ndarray(len(data), f"<u{GRAM - 8}", padded, 8, (1,))[places].astype("<u8")
     words ^= more * np.uint64(0x9E3779B97F4A7C15)
     words *= np.uint64(0xBF58476D1CE4E5B9)
     words ^= words >> np.uint64(31)
