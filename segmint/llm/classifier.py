@@ -89,7 +89,7 @@ def learn(docs: DataFrame, labels: DataFrame, label: str = "quality", sample_tex
     share = min(sample_texts / max(usable.count(), 1), 1.0)
     drawn = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) < int(share * (1 << 40)))
     figures = with_figures(docs.join(drawn, "doc_id"), ["_label"])
-    sample = stored(figures.select("_label", array_to_vector(F.array(*FIGURES)).alias("_figures"), *FIGURES).coalesce(4), "labelled-figures")
+    sample = stored(figures.select("_label", array_to_vector(F.array(*FIGURES)).alias("_figures"), *FIGURES), "labelled-figures")
     counts = {row["_label"]: row["count"] for row in sample.groupBy("_label").count().collect()}
     if len(counts) < 2:
         return RuleModel({0.0: -20.0, 1.0: 20.0}[next(iter(counts))] if counts else 0.0, [])
