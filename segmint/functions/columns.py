@@ -67,6 +67,11 @@ def trim_unicode(c: Column | str) -> Column:
     return F.regexp_replace(_col(c), _UNICODE_EDGE_SPACE, "")
 
 
+def canonical_id(c: Column | str) -> Column:
+    """What the spellings of one customer id have in common: no white space around it, in capitals."""
+    return F.upper(trim_unicode(c))
+
+
 def trim_tags(arr: Column | str) -> Column:
     """Trim every element of a tag array; NULL array stays NULL."""
     return F.transform(_col(arr), lambda t: trim_unicode(t))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from segmint.functions.columns import date_key_to_date, local_date, trim_unicode
+from segmint.functions.columns import date_key_to_date, local_date, canonical_id
 from segmint.sources.feed import FEED_COLUMNS, LANDED_COLUMNS, SCORE_COLUMNS
 
 
@@ -215,7 +215,7 @@ def feed_id_variants(feed: DataFrame) -> DataFrame:
         feed.filter(F.col("IDENTIFIER_ID").isNotNull())
         .groupBy(F.col("IDENTIFIER_ID").alias("cust_uuid"))
         .agg(F.count(F.lit(1)).alias("rows"))
-        .withColumn("canonical", F.upper(trim_unicode("cust_uuid")))
+        .withColumn("canonical", canonical_id("cust_uuid"))
     )
     shared = ids.groupBy("canonical").agg(F.count(F.lit(1)).alias("variants")).filter(F.col("variants") >= 2)
     return ids.join(shared, "canonical").select("canonical", "cust_uuid", "rows")
@@ -313,8 +313,3 @@ def hot_ids(feed: DataFrame, min_share: float = 0.01) -> DataFrame:
         "cust_uuid", (F.col("n") / F.lit(max(total, 1))).cast("double").alias("est_share")
     )
     return shares.filter(F.col("n") >= F.lit(min_share * total))
-
-
-def feed_date_rows(feed: DataFrame) -> DataFrame:
-    """Rows per feed date."""
-    return feed.groupBy(F.col("feed_date").alias("exec_date")).agg(F.count(F.lit(1)).alias("rows"))

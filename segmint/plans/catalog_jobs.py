@@ -27,8 +27,8 @@ from segmint.plans.copywriting import write_copy
 from segmint.plans.defaults import GROUP_BUCKET, REPORT_DATE, RUN_TIME, UPLOAD_TIME
 from segmint.plans.tagging import stored_counts
 from segmint.sources.group_csv import read_group_csv
-from segmint.sources.store import VersionedTable, new_run_dir
-from segmint.sources.tables import read_table
+from segmint.sources.store import VersionedTable, new_run_dir, read_snapshot, replace_dates
+from segmint.sources.tables import read_feed, read_table
 
 
 @dataclass
@@ -213,19 +213,43 @@ def run_catalog_cycle(
     return store.catalog.read()
 
 
+def point_in_time_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every feed date's assignments with the catalog as it stood when the date's last file had landed.
+
+    ``catalog_time`` is the time of the last upload that this catalog holds, NULL for the
+    catalog before all uploads. Dates that share a catalog are matched together.
+    """
+    store = seed_catalog(spark, new_run_dir(spark, "point_in_time"), read_table(spark, data_dir, "group_catalog"))
+    applied = replay_uploads(spark, store, read_table(spark, data_dir, "group_uploads"), read_table(spark, data_dir, "access_log"))
+    complete = read_feed(spark, data_dir).groupBy("feed_date").agg(F.max("landed_at").alias("at")).collect()
+    dates_by_version: dict[int, list[str]] = {}
+    for row in complete:
+        dates_by_version.setdefault(sum(time <= row["at"] for time in applied), []).append(row["feed_date"])
+    counted = stored_counts(spark, data_dir)
+    path = f"{store.root}/assignments"
+    for version, dates in dates_by_version.items():
+        assigned = matching.assign_groups(counted.filter(F.col("exec_date").isin(dates)), store.catalog.read(version)).drop("tag_counts")
+        time = F.lit(applied[version - 1] if version else None).cast("timestamp")
+        replace_dates(assigned.withColumn("catalog_time", time), path, dates)
+    schema = T.StructType.fromDDL("cust_uuid string, group_uuid string, overlap long, catalog_time timestamp")
+    return read_snapshot(spark, path, schema).select("exec_date", *schema.names)
+
+
 HISTORY_LOG_SCHEMA = T.StructType(
     [T.StructField("upload_time", T.TimestampType())] + list(CHANGE_LOG_SCHEMA.fields)
 )
 
 
-def replay_uploads(spark: SparkSession, store: CatalogStore, uploads: DataFrame, log: DataFrame) -> CatalogStore:
+def replay_uploads(spark: SparkSession, store: CatalogStore, uploads: DataFrame, log: DataFrame) -> list[datetime]:
     """Apply every upload in ascending time order, each to the state the last one left.
 
     Uploads repeating a key are rejected whole and change nothing. Each
     applied upload appends its change log (stamped with its own time) and
     writes a catalog version. The loop runs over upload versions, a short
-    list; each step is a Spark job over the stored previous version.
+    list; each step is a Spark job over the stored previous version. Returns the times of the uploads that
+    were applied: the n-th of them made the n-th version after the first.
     """
+    applied = []
     versions = (
         uploads.select("upload_name", "upload_time").distinct().orderBy("upload_time", "upload_name").collect()
     )
@@ -251,7 +275,8 @@ def replay_uploads(spark: SparkSession, store: CatalogStore, uploads: DataFrame,
         stamp = run_stamp(v["upload_time"].astimezone())
         refresh(store, parsed, executors[(v["upload_name"], v["upload_time"])], stamp,
                 extra={"upload_time": v["upload_time"]})
-    return store
+        applied.append(v["upload_time"])
+    return applied
 
 
 def catalog_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -130,9 +130,9 @@ class VersionedTable:
             return None
         return None if row is None or row["v"] is None else int(row["v"])
 
-    def read(self) -> DataFrame:
-        """The newest version, or an empty frame when nothing was written yet."""
-        v = self.current_version()
+    def read(self, version: int | None = None) -> DataFrame:
+        """One version, by default the newest; an empty frame when nothing was written yet."""
+        v = self.current_version() if version is None else version
         if v is None:
             return self.spark.createDataFrame([], self.schema)
         return self._all().filter(F.col("version") == F.lit(v)).select(*self.schema.names)
