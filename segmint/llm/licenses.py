@@ -45,6 +45,18 @@ class Notice:
 # In the standard file headers of the GNU licences, this stands between the name and the version.
 _PUBLISHED = "license as published by the free software foundation either version"
 
+# Short names in ``SPDX-License-Identifier:`` lines, and addresses of licence texts, as words.
+_IDENTIFIERS = {
+    "mit": "mit", "apache 2 0": "apache-2", "gpl 3 0": "gpl-3", "gpl 2 0": "gpl-2", "lgpl 3 0": "lgpl-3", "lgpl 2 1": "lgpl-2.1",
+    "agpl 3 0": "agpl-3", "mpl 2 0": "mpl-2", "bsd 3 clause": "bsd", "bsd 2 clause": "bsd", "bsl 1 0": "boost", "cc by sa": "cc-by-sa",
+    "unlicense": "unlicense",
+}
+_ADDRESSES = {
+    "apache org licenses license 2 0": "apache-2", "opensource org licenses mit": "mit", "opensource org license mit": "mit",
+    "gnu org licenses gpl 3 0": "gpl-3", "gnu org licenses old licenses gpl 2 0": "gpl-2", "mozilla org mpl 2 0": "mpl-2",
+    "boost org license 1 0": "boost", "creativecommons org licenses by sa": "cc-by-sa", "creativecommons org licenses by nc": "cc-by-nc",
+}
+
 NOTICES = (
     Notice("mit", "under the mit license", base=True),
     Notice("apache-2", "apache license version 2", base=True),
@@ -52,11 +64,17 @@ NOTICES = (
     Notice(
         "mit",
         "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files",
-        "permission is hereby granted free of charge",
+        "obtaining a copy of this software and associated documentation files",
+    ),
+    Notice(
+        "boost",
+        "permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation",
+        "any person or organization obtaining a copy of the software and accompanying documentation",
     ),
     Notice("gpl-3", "licensed under the gnu general public license version 3", "gnu general public license version 3"),
     Notice("gpl-2", "licensed under the gnu general public license version 2", "gnu general public license version 2"),
     Notice("lgpl-3", "gnu lesser general public license version 3"),
+    Notice("lgpl-2.1", "gnu lesser general public license version 2 1"),
     Notice("agpl-3", "gnu affero general public license version 3"),
     *(
         Notice(label, f"this program is free software you can redistribute it and or modify it under the terms of the {key} or at your option any later version", key)
@@ -64,6 +82,7 @@ NOTICES = (
             ("gpl-3", f"gnu general public {_PUBLISHED} 3 of the license"),
             ("gpl-2", f"gnu general public {_PUBLISHED} 2 of the license"),
             ("lgpl-3", f"gnu lesser general public {_PUBLISHED} 3 of the license"),
+            ("lgpl-2.1", f"gnu lesser general public {_PUBLISHED} 2 1 of the license"),
             ("agpl-3", f"gnu affero general public {_PUBLISHED} 3 of the license"),
         )
     ),
@@ -75,6 +94,8 @@ NOTICES = (
     ),
     Notice("cc-by-sa", "cc by sa"),
     Notice("unlicense", "this is free and unencumbered software released into the public domain", "free and unencumbered software"),
+    *(Notice(label, f"spdx license identifier {name}") for name, label in _IDENTIFIERS.items()),
+    *(Notice(label, words) for words, label in _ADDRESSES.items()),
 )
 
 

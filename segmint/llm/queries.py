@@ -64,7 +64,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The credentials found in each document, by kind and place."""
     docs = read_table(spark, data_dir, "documents")
-    found, _ = secrets.scan_versions(docs.select(F.col("doc_id").alias("path"), "text"))
+    found = secrets.scan_with_ledger(docs.select(F.col("doc_id").alias("path"), "text"), secrets.ledger_path(spark))
 
     def listed(spans: F.Column) -> F.Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")

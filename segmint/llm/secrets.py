@@ -12,10 +12,12 @@ from collections.abc import Callable, Iterable, Iterator
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmint.llm.store import stored
+from segmint.sources.store import work_root
 
 RULES_VERSION = "3"
 SPANS = "array<struct<kind:string,start:int,end:int>>"
@@ -107,7 +109,10 @@ def scan_versions(versions: DataFrame, ledger: DataFrame | None = None) -> tuple
     scanned = texts.mapInArrow(scan, f"blob string, spans {SPANS}")
     # Rows of one path with one content, however often repeated, are one scan.
     new = stored(scanned.dropDuplicates(["blob"]).select("blob", F.lit(RULES_VERSION).alias("rules_version"), "spans"), "ledger")
-    known = new if ledger is None else new.unionByName(ledger.where(F.col("rules_version") == RULES_VERSION).select(*new.columns))
+    known = new
+    if ledger is not None:
+        # Two runs at once may both have scanned a content.
+        known = new.unionByName(ledger.where(F.col("rules_version") == RULES_VERSION).select(*new.columns)).dropDuplicates(["blob"])
     with_secrets = known.where(F.size("spans") > 0).select("blob", "spans")
     findings = paths.join(with_secrets, "blob", "left").select(
         "path", "blob", F.coalesce("spans", F.array().cast(SPANS)).alias("spans")
@@ -115,6 +120,22 @@ def scan_versions(versions: DataFrame, ledger: DataFrame | None = None) -> tuple
     return findings, new
 
 
+def ledger_path(spark: SparkSession) -> str:
+    """Where the ledger lies that all runs of a session's shared folder use."""
+    return f"{work_root(spark)}/secret-ledger"
+
+
+def scan_with_ledger(versions: DataFrame, ledger_path: str) -> DataFrame:
+    """The findings of ``scan_versions`` with a ledger that is kept at ``ledger_path`` and grows by what this run scans."""
+    try:
+        ledger = versions.sparkSession.read.schema(LEDGER).parquet(ledger_path)
+    except AnalysisException:  # the first run
+        ledger = None
+    findings, new = scan_versions(versions, ledger)
+    new.write.mode("append").parquet(ledger_path)
+    return findings
+
+
 def redact(text: F.Column, spans: F.Column, mark: str = "[secret]") -> F.Column:
     """``text`` with every span replaced by ``mark``; overlapping spans are replaced once. Null if either is."""
 
@@ -134,12 +155,20 @@ def _replaced(text: str, spans: Iterable[tuple[int, int]], mark: str) -> str:
     return "".join([*pieces, text[at:]])
 
 
-def without_secrets(docs: DataFrame) -> DataFrame:
-    """``docs`` with every secret in ``text`` replaced, and ``n_chars`` (if there) brought in line."""
-    findings, _ = scan_versions(docs.select(F.col("doc_id").alias("path"), "text"))
-    found = findings.where(F.size("spans") > 0).select(F.col("blob").alias("_blob"), F.col("spans").alias("_spans")).dropDuplicates(["_blob"])
-    joined = docs.withColumn("_blob", F.sha2("text", 256)).join(found.hint("shuffle_hash"), "_blob", "left")
-    cleaned = joined.withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(redact(F.when(F.col("_spans").isNotNull(), F.col("text")), F.col("_spans"))))
+def without_secrets(docs: DataFrame, ledger_path: str) -> DataFrame:
+    """``docs`` with every secret in ``text`` replaced, and ``n_chars`` (if there) brought in line.
+
+    Null and empty texts stay as they are, repeated rows stay repeated. ``ledger_path`` is as for ``scan_with_ledger``.
+    """
+    findings = scan_with_ledger(docs.select(F.col("doc_id").alias("path"), "text"), ledger_path)
+    found = findings.where(F.size("spans") > 0).select(F.col("blob").alias("_found_in"), F.col("spans").alias("_spans")).dropDuplicates(["_found_in"])
+    # The rows travel as structs, so that no column of theirs meets one added here.
+    own = docs.select(F.struct(*docs.columns).alias("_own"), F.sha2("text", 256).alias("_found_in"))
+    joined = own.join(found.hint("shuffle_hash"), "_found_in", "left")
+    none, text = F.col("_spans").isNull(), F.col("_own.text")
+    cleaned = joined.withColumn("_text", F.when(none, text).otherwise(redact(F.when(~none, text), F.col("_spans"))))
+    row = F.col("_own").withField("text", F.col("_text"))
     if "n_chars" in docs.columns:
-        cleaned = cleaned.withColumn("n_chars", F.when(F.col("_spans").isNull(), F.col("n_chars")).otherwise(F.length("text").cast(docs.schema["n_chars"].dataType)))
-    return cleaned.select(*docs.columns)
+        length = F.length("_text").cast(docs.schema["n_chars"].dataType)
+        row = row.withField("n_chars", F.when(none, F.col("_own.n_chars")).otherwise(length))
+    return cleaned.select(row.alias("_own")).select("_own.*")

@@ -71,16 +71,16 @@ def test_each_content_is_scanned_once(spark):
     assert sum(len(r["spans"]) for r in found.collect()) == 4
 
 
-def test_secrets_leave_the_documents(spark):
+def test_secrets_leave_the_documents(spark, scratch_dir):
     texts = [f'say token = "{HEX}" end', "clean", *odd_texts()]
     docs = documents(spark, texts)
-    cleaned = without_secrets(docs)
+    cleaned = without_secrets(docs, f"{scratch_dir}/ledger")
     assert cleaned.columns == docs.columns
     rows = {r["doc_id"]: r for r in cleaned.collect()}
     assert rows[0]["text"] == 'say [secret]" end' and rows[0]["n_chars"] == len(rows[0]["text"])
     # Five hundred letters a are a run of hexadecimal digits.
     assert [rows[i]["text"] for i in range(1, len(texts))] == ["[secret]" if t == "a" * 500 else t for t in texts[1:]]
-    assert without_secrets(documents(spark, [])).count() == 0
+    assert without_secrets(documents(spark, []), f"{scratch_dir}/ledger").count() == 0
 
 
 def test_whole_passwords_and_keys_of_other_services_are_found():
@@ -100,3 +100,14 @@ def test_very_many_secrets_take_seconds():
     began = time.monotonic()
     left = _replaced(text, [(s, e) for _, s, e in find_secrets(text)], "-")
     assert left == "x - " * 100_000 and time.monotonic() - began < 20
+
+
+def test_a_second_run_scans_new_contents_only(spark, scratch_dir):
+    docs = documents(spark, [f"token={HEX}", "clean", None]).withColumnRenamed("fingerprint", "_spans").withColumnRenamed("size", "_found_in")
+    first = without_secrets(docs, f"{scratch_dir}/ledger").collect()
+    assert {r["doc_id"]: (r["text"], r["_spans"], r["_found_in"]) for r in first} == {0: ("[secret]", "own", 1), 1: ("clean", "own", 1), 2: (None, "own", 1)}
+    assert spark.read.parquet(f"{scratch_dir}/ledger").count() == 3
+    more = docs.unionByName(docs.where("doc_id = 0").selectExpr("7 AS doc_id", "concat(text, ' new') AS text", "lang", "source", "n_chars", "_spans", "_found_in"))
+    again = without_secrets(more, f"{scratch_dir}/ledger").collect()
+    assert {r["doc_id"]: r["text"] for r in again} == {0: "[secret]", 1: "clean", 2: None, 7: "[secret] new"}
+    assert spark.read.parquet(f"{scratch_dir}/ledger").count() == 4
