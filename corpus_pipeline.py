@@ -10,7 +10,7 @@ from segmint.llm.mixing import mix_sources
 from segmint.llm.near_duplicates import without_near_duplicates
 from segmint.llm.packing import pack_documents
 from segmint.llm.quality import judge_documents
-from segmint.llm.secrets import without_secrets
+from segmint.llm.secrets import ledger_path, without_secrets
 from segmint.llm.store import stored
 from segmint.sources.tables import read_table
 
@@ -27,7 +27,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def blank_out_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace credentials in the texts."""
-    return without_secrets(docs)
+    return without_secrets(docs, ledger_path(spark))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

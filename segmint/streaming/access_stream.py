@@ -2,14 +2,14 @@
 
 Copies of an entry share its ``insertId``. The ids seen so far are kept in
 checkpointed state without a watermark: a copy is dropped and a new entry kept
-however late either lands. Keyed
-results are kept in a versioned table: each micro-batch's updated rows
-replace the stored rows of their keys (a replayed batch writes the same
-rows again).
+however late either lands. Keyed results are kept as a log of updates: each
+micro-batch writes the rows it changed under its own id (a replayed batch
+replaces them), and readers take the newest row of each key.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from segmint.operators import access
-from segmint.operators.ledger import upsert
-from segmint.sources.store import VersionedTable
 
 
 def log_schema() -> T.StructType:
@@ -98,12 +96,12 @@ class AccessStreamStore:
         return f"{self.root}/entries"
 
     @property
-    def attribution(self) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.root}/attribution", ATTRIBUTION_SCHEMA)
+    def attribution_path(self) -> str:
+        return f"{self.root}/attribution"
 
     @property
-    def hourly(self) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.root}/hourly", HOURLY_SCHEMA)
+    def hourly_path(self) -> str:
+        return f"{self.root}/hourly"
 
 
 def received_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -134,14 +132,15 @@ def deduplicated(store: AccessStreamStore) -> DataFrame:
     return store.spark.read.schema(FLAT_SCHEMA).parquet(store.dedup_path)
 
 
-def _upsert_batch(table: VersionedTable, keys: list[str]):
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        if not batch.isEmpty():
-            table.write(upsert(table.read(), batch.select(*table.schema.names), keys))
-        batch.unpersist()
+def _append_updates(path: str) -> Callable[[DataFrame, int], None]:
+    return lambda batch, batch_id: batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
-    return on_batch
+
+def _newest(spark: SparkSession, path: str, schema: T.StructType, keys: int) -> DataFrame:
+    """The last update of each key; the keys are the first ``keys`` columns."""
+    updates = spark.read.schema(T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])).parquet(path)
+    newest = updates.groupBy(*schema.names[:keys]).agg(F.max_by(F.struct(*schema.names[keys:]), "batch_id").alias("row"))
+    return newest.select(*schema.names[:keys], "row.*")
 
 
 def run_attribution_stream(
@@ -162,7 +161,7 @@ def run_attribution_stream(
     )
     query = (
         out.writeStream.outputMode("update")
-        .foreachBatch(_upsert_batch(store.attribution, ["bucket", "object_name"]))
+        .foreachBatch(_append_updates(store.attribution_path))
         .option("checkpointLocation", f"{store.checkpoint}/attribution")
         .trigger(availableNow=True)
         .start()
@@ -171,7 +170,7 @@ def run_attribution_stream(
 
 
 def attribution(store: AccessStreamStore) -> DataFrame:
-    return store.attribution.read().select("bucket", "object_name", "principal", "creates")
+    return _newest(store.spark, store.attribution_path, ATTRIBUTION_SCHEMA, 2).drop("first_ts")
 
 
 def run_hourly_stream(
@@ -199,7 +198,7 @@ def run_hourly_stream(
     )
     query = (
         counts.writeStream.outputMode("update")
-        .foreachBatch(_upsert_batch(store.hourly, ["window_start", "method"]))
+        .foreachBatch(_append_updates(store.hourly_path))
         .option("checkpointLocation", f"{store.checkpoint}/hourly")
         .trigger(availableNow=True)
         .start()
@@ -208,4 +207,4 @@ def run_hourly_stream(
 
 
 def hourly(store: AccessStreamStore) -> DataFrame:
-    return store.hourly.read()
+    return _newest(store.spark, store.hourly_path, HOURLY_SCHEMA, 2)
