@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from segmint.llm.store import stored
 
-# Pieces of one length are ranked in this many parts, so that a frequent length is no single task.
+# Pieces of one length are ranked in this many parts, and one more for so many pieces, so that a frequent length is no single task.
 RANK_PARTS = 64
+ROWS_IN_PART = 1_000_000
 
 
 def packing_plan(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int]]:
@@ -116,7 +117,12 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     stored table. Sequences are filled from offset 0 without gaps and hold at
     most ``capacity`` tokens. Repeated rows are packed as often as they come.
     """
-    part = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(RANK_PARTS))
+    # A full piece is a sequence by itself and needs no place among the others; these get negative numbers.
+    full = pieces.where(F.col("length") == capacity).select(
+        *pieces.columns, (-1 - F.monotonically_increasing_id()).alias("sequence_id"), F.lit(0).cast("long").alias("offset")
+    )
+    pieces = pieces.where(F.col("length") < capacity)
+    part = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(RANK_PARTS + pieces.count() // ROWS_IN_PART))
     dealt = pieces.withColumn("_part", part)
     counts = dealt.groupBy("length", "_part").agg(F.count("*").alias("n"))
     histogram = {int(r["length"]): int(r["n"]) for r in counts.groupBy("length").agg(F.sum("n").alias("n")).collect()}
@@ -135,7 +141,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     )
     return placed.select(
         *pieces.columns, (F.col("first_sequence") + F.col("_rank") - F.col("first_rank")).alias("sequence_id"), "offset"
-    )
+    ).unionByName(full)
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int = 1, capacity: int = 4096) -> DataFrame:

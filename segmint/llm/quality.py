@@ -14,6 +14,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from segmint.llm.store import boxed
 from segmint.llm.tokens import text_slices
 
 SYMBOLS = b"#*$%&|<>"
@@ -149,6 +150,11 @@ def distances(counts: np.ndarray, references: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum((apart(np.broadcast_to(p, q.shape)) + apart(q)) / 2, 0))
 
 
+def keep_good(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that ``judge_documents`` keeps, repeated ones as often as they come; null and empty texts go."""
+    return judge_documents(boxed(docs, "lang", "text")).where("_quality.kept").select("_own.*")
+
+
 def judge_documents(docs: DataFrame) -> DataFrame:
     """The columns of ``docs`` with its quality counts and verdict.
 

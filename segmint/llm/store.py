@@ -1,8 +1,9 @@
-"""Intermediate results kept in the shared folder of the session."""
+"""Intermediate results kept in the shared folder of the session, and rows kept apart from columns added to them."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from segmint.sources.store import new_run_dir
 
@@ -16,3 +17,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = new_run_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def boxed(docs: DataFrame, *needed: str) -> DataFrame:
+    """Whole rows as a struct ``_own`` next to the ``needed`` columns, so that nothing added meets a column of theirs."""
+    return docs.select(F.struct(*docs.columns).alias("_own"), *needed)
