@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from segmint.llm.mixing import mix_sources
 from segmint.llm.near_duplicates import without_near_duplicates
 from segmint.llm.packing import pack_documents
-from segmint.llm.quality import judge_documents
+from segmint.llm.quality import keep_good
 from segmint.llm.secrets import ledger_path, without_secrets
 from segmint.llm.store import stored
 from segmint.sources.tables import read_table
@@ -17,7 +17,7 @@ from segmint.sources.tables import read_table
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules."""
-    return judge_documents(docs).where("_quality.kept").select(*docs.columns)
+    return keep_good(docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
