@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 WINDOW = 50
-GRAM = 10
+GRAM = 12
 # Bytes of text that are cut into runs at once, slices whose runs are packed together, and run bytes
 # that a partition should get.
 SLICE_BYTES = 4_000_000
