@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from segmint.llm.store import boxed, stored
+from segmint.llm.store import restored, set_apart, stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -78,5 +78,6 @@ def source_targets(
 
 def mix_sources(docs: DataFrame, **options) -> DataFrame:
     """The mixed documents, each as often as ``with_copies`` says, with their own columns alone."""
-    mixed = with_copies(boxed(docs, "doc_id", "text", "source"), **options).where("_copies > 0")
-    return mixed.select("_own", F.explode(F.sequence(F.lit(1), "_copies"))).select("_own.*")
+    needed = ("doc_id", "text", "source")
+    mixed = with_copies(set_apart(docs, *needed), **options).where("_copies > 0")
+    return restored(mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))), docs, *needed)

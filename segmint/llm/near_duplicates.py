@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from segmint.llm.components import connected_components
 from segmint.llm.groups import whole_groups
-from segmint.llm.store import boxed, stored
+from segmint.llm.store import restored, set_apart, stored
 
 BITS = 64
 SEED = 42
@@ -104,13 +104,11 @@ def without_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distanc
     Rows that share ``doc_id`` and text count as one; a row without a
     ``doc_id`` is told apart by its text.
     """
-    keyed = boxed(docs, "text").withColumn("_key", F.coalesce("_own.doc_id", F.xxhash64("text")))
+    keyed = set_apart(docs, "doc_id", "text").withColumn("_key", F.coalesce("doc_id", F.xxhash64("text")))
     groups = near_duplicate_groups(keyed.select(F.col("_key").alias("doc_id"), "text"), shingle_words, max_distance)
     first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_key")).distinct()
-    return (
-        keyed.join(first.hint("shuffle_hash"), "_key", "left_semi")
-        .withColumn("_text", F.xxhash64("text")).dropDuplicates(["_key", "_text"]).select("_own.*")
-    )
+    kept = keyed.join(first.hint("shuffle_hash"), "_key", "left_semi").withColumn("_text", F.xxhash64("text")).dropDuplicates(["_key", "_text"])
+    return restored(kept, docs, "doc_id", "text")
 
 
 def hamming_links(prints: DataFrame, max_distance: int = 3, block: int = BLOCK) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from segmint.llm.store import boxed
+from segmint.llm.store import restored, set_apart
 from segmint.llm.tokens import text_slices
 
 SYMBOLS = b"#*$%&|<>"
@@ -152,7 +152,7 @@ def distances(counts: np.ndarray, references: np.ndarray) -> np.ndarray:
 
 def keep_good(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that ``judge_documents`` keeps, repeated ones as often as they come; null and empty texts go."""
-    return judge_documents(boxed(docs, "lang", "text")).where("_quality.kept").select("_own.*")
+    return restored(judge_documents(set_apart(docs, "lang", "text")).where("_quality.kept"), docs, "lang", "text")
 
 
 def judge_documents(docs: DataFrame) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from segmint.sources.store import new_run_dir
 
@@ -19,6 +18,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def boxed(docs: DataFrame, *needed: str) -> DataFrame:
-    """Whole rows as a struct ``_own`` next to the ``needed`` columns, so that nothing added meets a column of theirs."""
-    return docs.select(F.struct(*docs.columns).alias("_own"), *needed)
+def set_apart(docs: DataFrame, *needed: str) -> DataFrame:
+    """``docs`` with all but the ``needed`` columns renamed, so that nothing added meets a column of theirs."""
+    return docs.toDF(*_names(docs, needed))
+
+
+def restored(result: DataFrame, docs: DataFrame, *needed: str) -> DataFrame:
+    """The columns of ``docs`` alone, under their own names, from what became of ``set_apart``."""
+    return result.select(*_names(docs, needed)).toDF(*docs.columns)
+
+
+def _names(docs: DataFrame, needed: tuple[str, ...]) -> list[str]:
+    return [c if c in needed else f"own {i}" for i, c in enumerate(docs.columns)]
