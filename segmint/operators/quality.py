@@ -120,15 +120,22 @@ def late_feed_files(feed: DataFrame) -> DataFrame:
     ).filter(F.col("days_late") > 0)
 
 
+def row_digest(columns: list[str]) -> Column:
+    """The SHA-256 digest of a row's values: equal for equal rows only, NULL and ``''`` told apart.
+
+    Whole rows are compared by it, so that 32 bytes are shuffled for each instead of a kilobyte.
+    """
+    return F.unhex(F.sha2(F.to_json(F.array(*[F.col(c).cast("string") for c in columns])), 256))
+
+
 def feed_file_resends(feed: DataFrame) -> DataFrame:
     """Pairs of files of one date whose sets of distinct feed rows are equal.
 
     Each file gets a signature (distinct row count and two sums of row
     hashes); only files with equal signatures are compared row by row, by
-    joining their distinct rows on the whole row.
+    joining the digests of their distinct rows.
     """
-    row = F.struct(*[F.col(c) for c in FEED_COLUMNS])
-    rows = feed.select("feed_date", "source_file", "landed_at", row.alias("r")).distinct()
+    rows = feed.select("feed_date", "source_file", "landed_at", row_digest(FEED_COLUMNS).alias("r")).distinct()
     rows = rows.withColumn("h", F.xxhash64("r"))
     sig = rows.groupBy("feed_date", "source_file", "landed_at").agg(
         F.count(F.lit(1)).alias("n"),
