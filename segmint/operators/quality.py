@@ -95,18 +95,12 @@ def _rows_of_keys(feed: DataFrame, keys: DataFrame) -> DataFrame:
 
 def feed_repeated_ids(feed: DataFrame) -> DataFrame:
     """Ids found on more than one row of a date, with distinct rows and files."""
-    keyed = feed.filter(F.col("IDENTIFIER_ID").isNotNull())
-    keys = _repeated_keys(keyed)
-    row = F.struct(*[F.col(c) for c in FEED_COLUMNS])
-    detail = _rows_of_keys(keyed, keys).groupBy("feed_date", "IDENTIFIER_ID").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct(row).alias("distinct_rows"),
-        F.count_distinct("source_file").alias("files"),
-    )
-    return detail.select(
-        F.col("feed_date").alias("exec_date"), F.col("IDENTIFIER_ID").alias("cust_uuid"),
-        "rows", "distinct_rows", "files",
+    keyed = feed.filter(F.col("IDENTIFIER_ID").isNotNull()).select(
+        F.col("feed_date").alias("exec_date"), F.col("IDENTIFIER_ID").alias("cust_uuid"), "source_file", row_digest(FEED_COLUMNS).alias("row")
     )
+    return keyed.groupBy("exec_date", "cust_uuid").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_distinct("row").alias("distinct_rows"), F.count_distinct("source_file").alias("files")
+    ).filter(F.col("rows") > 1)
 
 
 def late_feed_files(feed: DataFrame) -> DataFrame:
