@@ -54,12 +54,10 @@ def feed_quality_report(feed: DataFrame) -> DataFrame:
             ).alias("late_files"),
         )
     )
-    # Equal rows share their (date, id), so only rows of repeated keys are compared whole.
     dups = (
-        _rows_of_keys(feed, _repeated_keys(feed))
-        .groupBy(*LANDED_COLUMNS)
+        feed.groupBy(date, row_digest(LANDED_COLUMNS).alias("row"))
         .agg(F.count(F.lit(1)).alias("n"))
-        .groupBy(F.col("feed_date").alias("exec_date"))
+        .groupBy("exec_date")
         .agg(F.sum(F.col("n") - 1).alias("exact_duplicate_rows"))
     )
     out = ids.join(files, "exec_date", "left").join(dups, "exec_date", "left")
@@ -73,24 +71,12 @@ def feed_quality_report(feed: DataFrame) -> DataFrame:
     )
 
 
-def _repeated_keys(feed: DataFrame) -> DataFrame:
-    """``(feed_date, IDENTIFIER_ID, rows)`` of ids (NULL as one) on more than one row of a date."""
-    return (
-        feed.groupBy("feed_date", "IDENTIFIER_ID")
-        .agg(F.count(F.lit(1)).alias("rows"))
-        .filter(F.col("rows") > 1)
-    )
-
-
-def _rows_of_keys(feed: DataFrame, keys: DataFrame) -> DataFrame:
-    """Feed rows whose (date, id) is among ``keys`` (NULL ids matched as a value).
+def row_digest(columns: list[str]) -> Column:
+    """The SHA-256 digest of a row's values: equal for equal rows only, NULL and ``''`` told apart.
 
-    Only these rows can repeat one another, so whole-row comparisons run on
-    them alone instead of shuffling the full feed.
+    Whole rows are compared by it, so that 32 bytes are shuffled for each instead of a kilobyte.
     """
-    k = keys.select(F.col("feed_date").alias("k_date"), F.col("IDENTIFIER_ID").alias("k_id"))
-    cond = (feed["feed_date"] == k["k_date"]) & feed["IDENTIFIER_ID"].eqNullSafe(k["k_id"])
-    return feed.join(k, cond, "left_semi")
+    return F.unhex(F.sha2(F.to_json(F.array(*[F.col(c).cast("string") for c in columns])), 256))
 
 
 def feed_repeated_ids(feed: DataFrame) -> DataFrame:
@@ -114,14 +100,6 @@ def late_feed_files(feed: DataFrame) -> DataFrame:
     ).filter(F.col("days_late") > 0)
 
 
-def row_digest(columns: list[str]) -> Column:
-    """The SHA-256 digest of a row's values: equal for equal rows only, NULL and ``''`` told apart.
-
-    Whole rows are compared by it, so that 32 bytes are shuffled for each instead of a kilobyte.
-    """
-    return F.unhex(F.sha2(F.to_json(F.array(*[F.col(c).cast("string") for c in columns])), 256))
-
-
 def feed_file_resends(feed: DataFrame) -> DataFrame:
     """Pairs of files of one date whose sets of distinct feed rows are equal.
 
