@@ -131,7 +131,7 @@ def assignment_audit(
 
 def tie_report(spark: SparkSession, data_dir: str, exec_date: str = REPORT_DATE) -> DataFrame:
     """Tagged customers of one date whose best overlap several groups reach."""
-    return matching.tie_report(customer_group_overlaps(spark, data_dir, exec_date))
+    return matching.tie_report(matching.score_overlaps(tags_for(spark, data_dir, exec_date), _groups(spark, data_dir), highest_only=True))
 
 
 def preview_assignments(
