@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from segmint.operators import grouping, matching
 from segmint.plans.defaults import REPORT_DATE
-from segmint.plans.tagging import customer_group_overlaps, stored_counts
+from segmint.plans.tagging import stored_counts, tags_for
 from segmint.sources.store import new_run_dir
 from segmint.sources.tables import read_table
 
 
 def group_shortlist(spark: SparkSession, data_dir: str, exec_date: str = REPORT_DATE) -> DataFrame:
     """The fewest groups, picked greedily, that give every matched customer one of their best groups."""
-    overlaps = customer_group_overlaps(spark, data_dir, exec_date).filter(F.col("group_uuid").isNotNull())
+    named = read_table(spark, data_dir, "group_catalog").filter(F.col("group_uuid").isNotNull())
+    overlaps = matching.score_overlaps(tags_for(spark, data_dir, exec_date), named, highest_only=True)
     path = new_run_dir(spark, "best_groups")
     grouping.best_groups(overlaps).write.parquet(path)
     steps = grouping.shortlist(spark.read.schema("best array<string>, customers long").parquet(path))
