@@ -36,8 +36,8 @@ def customer_clusters(spark: SparkSession, data_dir: str, exec_date: str = REPOR
     """Clusters of customers by their tags alone, next to the group each was assigned."""
     groups = read_table(spark, data_dir, "group_catalog")
     counted = stored_counts(spark, data_dir, exec_date)
-    clustered = grouping.cluster_customers(counted, clusters)
-    assigned = matching.assign_groups(counted, groups).select(F.col("cust_uuid").alias("assigned"), "group_uuid")
-    return clustered.join(assigned, F.col("cust_uuid").eqNullSafe(F.col("assigned")), "left").select(
+    # The group comes along with the customer's tags, so nothing is joined back.
+    grouped = counted.withColumn("group_uuid", F.lit(None).cast("string")) if groups.isEmpty() else matching.assign_groups(counted, groups)
+    return grouping.cluster_customers(grouped, clusters).select(
         "exec_date", "cust_uuid", F.col("cluster").cast("long").alias("cluster"), "distance", "group_uuid"
     )
