@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import functions as F
 
-from segmint.operators import matching, quality
+from segmint.operators import matching, quality, scoring
 from segmint.sources.feed import LANDED_COLUMNS, landed_feed_schema
 from segmint.streaming import feed_stream
 
@@ -50,3 +52,20 @@ def test_repeated_ids_compare_digests(spark):
     found = quality.feed_repeated_ids(_feed(spark, [*rows, {"IDENTIFIER_ID": "b", "source_file": "f", "feed_date": "20240304"}]))
     assert "Join" not in _plan(found)
     assert [tuple(r) for r in found.collect()] == [("20240304", "a", 3, 2, 2)]
+
+
+def test_scoring_stays_small_enough_to_be_compiled(spark, capsys):
+    rows = [{"IDENTIFIER_ID": "a", "P_CUBECARD": flag, "MY_3C": 900, "feed_date": "20240304"} for flag in ("TRUE", "true", "yes", "", None)]
+    feed = _feed(spark, rows)
+    every_tag = spark.createDataFrame([(tag, 700, True) for tag in scoring.SCORE_NAMES], RULES)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # else the plan has no code yet
+    try:
+        scoring.tag_sums(feed, every_tag).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000  # the JVM only interprets longer methods
+
+    limits = spark.createDataFrame([("P_CUBECARD", 1000, True), ("P_CUBECARD", 0, True), ("P_CUBECARD_NA", 1, True), ("MY_3C", 901, True)], RULES)
+    [found] = scoring.tag_sums(feed, limits).collect()
+    assert (found["P_CUBECARD"], found["P_CUBECARD_NA"], found["MY_3C"]) == (7, 3, 0)
